@@ -40,7 +40,7 @@ def trailing_zeros(mask: Column) -> Column:
 
 def status_code(word: Column, mask: Column, shift: Column) -> Column:
     """Field code of a status word: (word & mask) >> shift."""
-    return F.shiftright(word.cast("int").bitwiseAND(mask), shift).cast("int")
+    return F.call_function("shiftright", word.cast("int").bitwiseAND(mask), shift).cast("int")
 
 
 def lo(w: Column) -> Column:

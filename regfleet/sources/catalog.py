@@ -58,9 +58,13 @@ def catalog_entries(docs: DataFrame) -> DataFrame:
     Columns: model, category, position (1-based in its list), ordinal (1-based
     across the model's lists), disabled, and the typed entry fields.
     """
-    parsed = docs.select("model", F.from_json("doc", DOC).alias("d"))
-    flat = parsed.select(
+    parsed = docs.select(
         "model",
+        F.monotonically_increasing_id().alias("doc_order"),
+        F.from_json("doc", DOC).alias("d"),
+    )
+    flat = parsed.select(
+        "model", "doc_order",
         F.flatten(
             F.transform(
                 F.map_entries(F.col("d.registers")),
@@ -75,8 +79,8 @@ def catalog_entries(docs: DataFrame) -> DataFrame:
             )
         ).alias("entries"),
     )
-    rows = flat.select("model", F.posexplode("entries").alias("pos", "e")).select(
-        "model",
+    rows = flat.select("model", "doc_order", F.posexplode("entries").alias("pos", "e")).select(
+        "model", "doc_order",
         (F.col("pos") + 1).cast("int").alias("ordinal"),
         F.col("e.category").alias("category"),
         F.col("e.position").cast("int").alias("position"),
@@ -86,6 +90,7 @@ def catalog_entries(docs: DataFrame) -> DataFrame:
     dtype = F.coalesce(F.col("x.dtype"), F.lit("short"))
     return rows.select(
         "model",
+        "doc_order",
         "category",
         "position",
         "ordinal",
@@ -127,7 +132,7 @@ def registers(docs: DataFrame) -> DataFrame:
     return _judged(docs).filter(F.col("reason").isNull()).select(
         "model", "name", "category", "ordinal", "kind", "address", "width", "dtype",
         "scale", "unit", "dbtable", "skip_db", "write_only", "read_alone", "signed",
-        logged.alias("logged"), "id", "description", "status_bits",
+        logged.alias("logged"), "id", "description", "status_bits", "doc_order",
     )
 
 
@@ -145,6 +150,28 @@ def rejects(docs: DataFrame) -> DataFrame:
     )
 
 
+def status_field_defs(regs: DataFrame) -> DataFrame:
+    """One row per status-bit field (labelled or not), with its labels as MAP<INT, STRING>."""
+    fields = regs.select(
+        "model",
+        F.col("name").alias("register"),
+        F.explode("status_bits").alias("key", "labels"),
+    )
+    return fields.select(
+        "model",
+        "register",
+        F.substring_index("key", "|", 1).alias("mask_text"),
+        F.when(F.instr("key", "|") > 0, F.expr("substring(key, instr(key, '|') + 1)"))
+        .otherwise(F.lit("")).alias("tag"),
+        F.concat_ws(".", "register", F.substring_index("key", "|", 1)).alias("field_id"),
+        codec.parse_number_text(F.substring_index("key", "|", 1)).alias("mask"),
+        F.map_from_entries(F.transform(
+            F.map_entries("labels"),
+            lambda e: F.struct(codec.parse_number_text(e["key"]).alias("k"), e["value"].alias("v")),
+        )).alias("labels"),
+    ).withColumn("shift", codec.trailing_zeros(F.col("mask")))
+
+
 def status_fields(regs: DataFrame) -> DataFrame:
     """One row per status-bit field label of the accepted registers.
 
@@ -185,18 +212,44 @@ def status_fields(regs: DataFrame) -> DataFrame:
 
 @dataclass
 class Catalog:
-    """The loaded catalog: registers (with status_bits) and status fields."""
+    """The loaded catalog: registers (with status_bits), status fields and rejects."""
 
     registers: DataFrame
     status_fields: DataFrame
+    field_defs: DataFrame
     rejects: DataFrame
 
     @property
     def models(self) -> DataFrame:
         return self.registers.select("model").distinct()
 
+    def column_order(self, names_df: DataFrame) -> list[tuple[str, str]]:
+        """(name, dtype) of the given registers, ordered by the first model that has
+        them (document order) and then catalog order. The catalog is small and
+        fixed, so collecting it to generate column lists is safe."""
+        rows = (
+            names_df.groupBy("name")
+            .agg(F.min(F.struct("doc_order", "ordinal", "dtype")).alias("o"))
+            .orderBy("o.doc_order", "o.ordinal")
+            .select("name", "o.dtype")
+            .collect()
+        )
+        return [(r["name"], r["dtype"]) for r in rows]
+
+    def fields_of(self, model: str) -> list:
+        """The status-field definitions of one model, collected (a few dozen rows)."""
+        return (
+            self.field_defs.filter(F.col("model") == model)
+            .orderBy("field_id").collect()
+        )
+
 
 def load_catalog(docs: DataFrame) -> Catalog:
     """Parse the catalog documents once and cache the small result tables."""
     regs = registers(docs).cache()
-    return Catalog(registers=regs, status_fields=status_fields(regs).cache(), rejects=rejects(docs))
+    return Catalog(
+        registers=regs,
+        status_fields=status_fields(regs).cache(),
+        field_defs=status_field_defs(regs).cache(),
+        rejects=rejects(docs),
+    )
