@@ -245,8 +245,14 @@ class Catalog:
 
 
 def load_catalog(docs: DataFrame) -> Catalog:
-    """Parse the catalog documents once and cache the small result tables."""
-    regs = registers(docs).cache()
+    """Parse the catalog documents once.
+
+    The accepted registers (tens per model) are collected and rebuilt as a
+    local table, so every job, batch or streaming, joins a plain small
+    relation that Spark broadcasts without re-parsing the documents.
+    """
+    parsed = registers(docs)
+    regs = docs.sparkSession.createDataFrame(parsed.collect(), parsed.schema).cache()
     return Catalog(
         registers=regs,
         status_fields=status_fields(regs).cache(),
