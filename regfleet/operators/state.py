@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regfleet.functions import codec
-from regfleet.operators.polls import decode, distinct_polls, register_reads
+from regfleet.operators.polls import decode, distinct_polls, poll_grid, register_reads
 from regfleet.operators.util import small_broadcast
 
 DAY_MS = 86_400_000
@@ -94,8 +94,12 @@ def carry_forward(polls: DataFrame, registers: DataFrame) -> DataFrame:
     gives each day its starting state. A busy device therefore spreads over
     registers x days instead of one task per register.
     """
-    grid = decode(register_reads(distinct_polls(catalog_polls(polls, registers)), registers))
+    grid = decode(poll_grid(catalog_polls(polls, registers), registers))
     grid = grid.withColumn("_day", F.floor(F.col("poll_ms") / F.lit(DAY_MS)))
+    # one row per poll: the reading if the poll read the register, else its placeholder
+    dedupe_w = Window.partitionBy("device_id", "name", "_day").orderBy("poll_ms", F.col("present").desc())
+    grid = (grid.withColumn("_dup", F.coalesce(F.lag("poll_ms").over(dedupe_w) == F.col("poll_ms"), F.lit(False)))
+            .filter(~F.col("_dup")).drop("_dup"))
     good = F.when(F.col("present") & ~F.col("error"), _good_struct())
     err = F.when(F.col("present"), F.col("error"))
     day_w = (Window.partitionBy("device_id", "name", "_day").orderBy("poll_ms")

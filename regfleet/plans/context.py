@@ -12,6 +12,11 @@ from regfleet.sources import catalog as catalog_mod
 from regfleet.sources.tables import read_table
 
 
+# Parsed catalogs per (application, folder): the documents are small and
+# fixed, so one parse serves every job of a session.
+_CATALOGS: dict = {}
+
+
 @dataclass
 class Inputs:
     """Lazy access to the tables of one data folder and the parsed catalog."""
@@ -27,7 +32,12 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> catalog_mod.Catalog:
-        return catalog_mod.load_catalog(self.table("catalog_docs"))
+        key = (self.spark.sparkContext.applicationId, self.folder)
+        cat = _CATALOGS.get(key)
+        if cat is None:
+            cat = catalog_mod.load_catalog(self.table("catalog_docs"))
+            _CATALOGS[key] = cat
+        return cat
 
     @property
     def polls(self) -> DataFrame:

@@ -418,10 +418,16 @@ def process_write_requests(spark: SparkSession, folder: str) -> DataFrame:
                                     inp.catalog, fresh_path(spark, "write-requests"))
 
 
+def _profile_registers(inp: Inputs) -> DataFrame:
+    """Only the registers some profile names: the readings the audit needs."""
+    names = inp.table("profiles").select("name").distinct()
+    return inp.registers.join(F.broadcast(names), "name", "left_semi")
+
+
 def _drift(inp: Inputs) -> DataFrame:
     steps = S.run_steps(inp.table("sync_runs"), inp.table("profiles"))
-    cpolls = P.distinct_polls(ST.catalog_polls(inp.polls, inp.registers)).select("device_id", "poll_ms", "model")
-    reads = P.assemble_readings(inp.polls, inp.registers).filter(~F.col("error")).select(
+    cpolls = ST.catalog_polls(inp.polls, inp.registers).select("device_id", "poll_ms", "model")
+    reads = P.assemble_readings(inp.polls, _profile_registers(inp)).filter(~F.col("error")).select(
         "device_id", "name", "poll_ms", "raw")
     return S.settings_drift(steps, cpolls, reads, inp.registers)
 
@@ -432,7 +438,7 @@ def settings_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _verified(inp: Inputs) -> DataFrame:
-    reads = P.assemble_readings(inp.polls, inp.registers)
+    reads = P.assemble_readings(inp.polls, _profile_registers(inp))
     return S.verify_settings(_drift(inp), inp.table("acks"), reads)
 
 

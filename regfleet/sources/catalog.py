@@ -252,7 +252,12 @@ def load_catalog(docs: DataFrame) -> Catalog:
     relation that Spark broadcasts without re-parsing the documents.
     """
     parsed = registers(docs)
-    regs = docs.sparkSession.createDataFrame(parsed.collect(), parsed.schema).cache()
+    rows = sorted(parsed.collect(), key=lambda r: (r["model"], r["name"]))
+    schema = T.StructType(parsed.schema.fields + [T.StructField("reg_id", T.IntegerType(), False)])
+    # a dense integer id per (model, register) keeps grouping keys narrow in the per-poll jobs
+    regs = docs.sparkSession.createDataFrame(
+        [tuple(r) + (i,) for i, r in enumerate(rows)], schema
+    ).cache()
     return Catalog(
         registers=regs,
         status_fields=status_fields(regs).cache(),
