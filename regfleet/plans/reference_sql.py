@@ -1,6 +1,133 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
 
 Each constant runs over the input tables registered as views under their own
-names and returns the same rows as the job of the same name. Tests compare
-the Spark job with it.
+names and returns the same rows as the job of the same name in
+``regfleet.plans.queries``. The tests compare each job with its SQL.
+"""
+
+# One row per (device_id, t) of the stored stats history; a key with
+# differing rows keeps its smallest row (as a whole), like the Spark job.
+DEDUPE_HISTORY = """
+WITH g AS (
+  SELECT t, device_id, count(*)::INT AS n_copies,
+         min(struct_pack(array_volts, array_amps, array_watts, bank_volts, bank_amps, bank_watts,
+             out_volts, out_amps, out_watts, bank_temp, case_temp, charge_pct, energy_in_d, energy_in,
+             energy_out_d, energy_out, bank_state, charger_state, output_state, device_clock,
+             load_switch, night_flag, overheat_flag)) AS lo,
+         max(struct_pack(array_volts, array_amps, array_watts, bank_volts, bank_amps, bank_watts,
+             out_volts, out_amps, out_watts, bank_temp, case_temp, charge_pct, energy_in_d, energy_in,
+             energy_out_d, energy_out, bank_state, charger_state, output_state, device_clock,
+             load_switch, night_flag, overheat_flag)) AS hi
+  FROM hist_stats GROUP BY t, device_id
+)
+SELECT t, device_id, n_copies, lo <> hi AS conflicting, unnest(lo)
+FROM g
+"""
+
+# Each device's rows among its 500 newest distinct t, exact copies once.
+LATEST_ROWS = """
+WITH d AS (SELECT DISTINCT * FROM hist_stats),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY device_id ORDER BY t DESC) AS rk FROM d)
+SELECT to_timestamp(t // 1000)::TIMESTAMP AS time, * EXCLUDE (rk)
+FROM r WHERE rk <= 500
+"""
+
+# Newest clean settings row per device as (field, text) pairs; doubles in plain
+# decimal notation without trailing zeros.
+CONFIG_LATEST = """
+WITH d AS (SELECT DISTINCT * FROM hist_config),
+clean AS (
+  SELECT * FROM d WHERE (device_id, t) IN (
+    SELECT device_id, t FROM d GROUP BY device_id, t HAVING count(*) = 1)
+),
+latest AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY t DESC) = 1
+),
+txt AS (
+  SELECT device_id, t,
+    regexp_replace(regexp_replace(CAST(CAST(rated_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS rated_volts,
+    regexp_replace(regexp_replace(CAST(CAST(rated_amps AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS rated_amps,
+    regexp_replace(regexp_replace(CAST(CAST(rated_watts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS rated_watts,
+    CAST(bank_kind AS VARCHAR) AS bank_kind,
+    CAST(bank_capacity AS VARCHAR) AS bank_capacity,
+    regexp_replace(regexp_replace(CAST(CAST(temp_comp AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS temp_comp,
+    regexp_replace(regexp_replace(CAST(CAST(charge_limit_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS charge_limit_volts,
+    regexp_replace(regexp_replace(CAST(CAST(equalize_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS equalize_volts,
+    regexp_replace(regexp_replace(CAST(CAST(absorb_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS absorb_volts,
+    regexp_replace(regexp_replace(CAST(CAST(float_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS float_volts,
+    regexp_replace(regexp_replace(CAST(CAST(boost_return_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS boost_return_volts,
+    regexp_replace(regexp_replace(CAST(CAST(low_cutoff_volts AS DECIMAL(38,12)) AS VARCHAR), '0+$', ''), '\\.$', '') AS low_cutoff_volts,
+    CAST(load_mode AS VARCHAR) AS load_mode,
+    CAST(light_on_delay AS VARCHAR) AS light_on_delay,
+    CAST(timer_on_1 AS VARCHAR) AS timer_on_1,
+    CAST(timer_off_1 AS VARCHAR) AS timer_off_1,
+    CAST(backlight_secs AS VARCHAR) AS backlight_secs
+  FROM latest
+)
+SELECT device_id, to_timestamp(t // 1000)::TIMESTAMP AS time, field, value
+FROM (UNPIVOT txt ON rated_volts, rated_amps, rated_watts, bank_kind, bank_capacity, temp_comp, charge_limit_volts, equalize_volts, absorb_volts, float_volts, boost_return_volts, low_cutoff_volts, load_mode, light_on_delay, timer_on_1, timer_off_1, backlight_secs INTO NAME field VALUE value)
+"""
+
+
+# Periods each device's stored stats history covers, split at gaps over one day.
+HISTORY_COVERAGE_RANGES = """
+WITH d AS (SELECT DISTINCT device_id, t FROM hist_stats),
+b AS (
+  SELECT device_id, t,
+    CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 86400000 THEN 1 ELSE 0 END AS brk
+  FROM d WINDOW w AS (PARTITION BY device_id ORDER BY t)
+),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY device_id ORDER BY t) AS run FROM b)
+SELECT device_id, min(t) AS start_t, max(t) AS end_t, count(*) AS n_rows, max(t) - min(t) AS span_ms
+FROM r GROUP BY device_id, run
+"""
+
+# Fleet liveness as of 2026-03-09 00:00 UTC.
+DEVICE_LIVENESS = """
+WITH p AS (
+  SELECT DISTINCT ON (device_id, poll_ms) device_id, poll_ms, blocks
+  FROM polls WHERE poll_ms <= 1773014400000
+),
+per_poll AS (
+  SELECT device_id, poll_ms,
+    list_max([b.read_ms FOR b IN blocks]) AS answer_ms,
+    list_max([b.read_ms FOR b IN blocks IF NOT coalesce(b.error, false) AND b.read_ms IS NOT NULL]) AS good_ms
+  FROM p
+),
+agg AS (
+  SELECT device_id, max(poll_ms) AS last_poll_ms, max(answer_ms) AS last_answer_ms,
+         max(good_ms) AS last_good_ms, count(*) AS n_polls,
+         max(CASE WHEN good_ms IS NOT NULL THEN poll_ms END) AS last_good_poll
+  FROM per_poll GROUP BY device_id
+)
+SELECT a.device_id, last_poll_ms, last_answer_ms, last_good_ms, n_polls,
+  (SELECT count(*) FROM per_poll q WHERE q.device_id = a.device_id
+     AND (a.last_good_poll IS NULL OR q.poll_ms > a.last_good_poll)) AS silent_polls
+FROM agg a
+"""
+
+# One row per distinct poll and requested address; the first block asking counts.
+EXPLODE_POLLS = """
+WITH p AS (
+  SELECT DISTINCT ON (device_id, poll_ms) device_id, model, poll_ms, blocks FROM polls
+),
+b AS (
+  SELECT device_id, model, poll_ms, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS bi FROM p
+),
+c AS (
+  SELECT device_id, model, poll_ms, bi, b, unnest(range(0, greatest(b.count, 0))) AS j FROM b
+),
+w AS (
+  SELECT device_id, model, poll_ms, b.kind AS kind, (b.start + j)::INT AS address, bi,
+    CASE
+      WHEN coalesce(b.error, false) OR b.read_ms IS NULL THEN NULL
+      WHEN b.kind IN ('input', 'holding') THEN b.words[j + 1]
+      WHEN b.kind IN ('coil', 'discrete') THEN CASE b.bits[j + 1] WHEN true THEN 1 WHEN false THEN 0 END
+    END::INT AS word,
+    b.read_ms AS read_ms
+  FROM c
+)
+SELECT device_id, model, poll_ms, kind, address, word, read_ms, word IS NULL AS error
+FROM w
+QUALIFY row_number() OVER (PARTITION BY device_id, poll_ms, kind, address ORDER BY bi) = 1
 """
