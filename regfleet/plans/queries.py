@@ -25,7 +25,7 @@ from regfleet.operators import status as SS
 from regfleet.operators.util import small_broadcast
 from regfleet.plans import jobs as J
 from regfleet.plans.context import Inputs
-from regfleet.session import fresh_path
+from regfleet.session import fresh_path, materialize
 from regfleet.sources.catalog import REGISTER_COLUMNS
 
 DAY_MS = 86_400_000
@@ -424,12 +424,19 @@ def _profile_registers(inp: Inputs) -> DataFrame:
     return inp.registers.join(F.broadcast(names), "name", "left_semi")
 
 
-def _drift(inp: Inputs) -> DataFrame:
+def _profile_readings(inp: Inputs) -> DataFrame:
+    """Readings of the registers profiles name, computed once for the whole audit."""
+    reads = P.assemble_readings(inp.polls, _profile_registers(inp)).select(
+        "device_id", "name", "poll_ms", "read_ms", "raw", "error")
+    return materialize(reads)
+
+
+def _drift(inp: Inputs, reads: DataFrame | None = None) -> DataFrame:
     steps = S.run_steps(inp.table("sync_runs"), inp.table("profiles"))
     cpolls = ST.catalog_polls(inp.polls, inp.registers).select("device_id", "poll_ms", "model")
-    reads = P.assemble_readings(inp.polls, _profile_registers(inp)).filter(~F.col("error")).select(
-        "device_id", "name", "poll_ms", "raw")
-    return S.settings_drift(steps, cpolls, reads, inp.registers)
+    reads = _profile_readings(inp) if reads is None else reads
+    good = reads.filter(~F.col("error")).select("device_id", "name", "poll_ms", "raw")
+    return S.settings_drift(steps, cpolls, good, inp.registers)
 
 
 def settings_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,8 +445,9 @@ def settings_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _verified(inp: Inputs) -> DataFrame:
-    reads = P.assemble_readings(inp.polls, _profile_registers(inp))
-    return S.verify_settings(_drift(inp), inp.table("acks"), reads)
+    reads = _profile_readings(inp)
+    drift = materialize(_drift(inp, reads))
+    return S.verify_settings(drift, inp.table("acks"), reads)
 
 
 def verify_settings(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan, so it is
+    computed once and survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
