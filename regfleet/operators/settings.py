@@ -29,14 +29,22 @@ def _body_text(body: Column) -> Column:
     return F.decode(body, "UTF-8")
 
 
+# A flat JSON member: a quoted key, then a quoted string or a bare token.
+JSON_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s]+)'
+
+
 def _json_entries(text: Column) -> Column:
-    """array<struct<key, value>> of a JSON object body in body order (repeats kept),
-    strings as they are, numbers as text, other values null; null if not an object."""
+    """array<struct<key, value, raw>> of a JSON object body in body order (repeats kept):
+    ``t`` has the key and the decoded text, ``v`` the value as a variant (for its
+    type) and ``raw`` the value exactly as written; null if not an object."""
     as_text = F.from_json(text, "map<string,string>")
     as_var = F.from_json(text, "map<string,variant>")
+    raw = F.regexp_extract_all(text, F.lit(JSON_MEMBER), 2)
+    # the written text is used only when every member was matched in order
+    raw = F.when(F.size(raw) == F.size(as_text), raw)
     return F.when(
         as_text.isNotNull(),
-        F.arrays_zip(F.map_entries(as_text).alias("t"), F.map_values(as_var).alias("v")),
+        F.arrays_zip(F.map_entries(as_text).alias("t"), F.map_values(as_var).alias("v"), raw.alias("raw")),
     )
 
 
@@ -69,15 +77,17 @@ def explode_requests(accepted: DataFrame) -> DataFrame:
     A repeated name keeps the position of its first occurrence and the value of its last.
     """
     text = _body_text(F.col("body"))
+    def json_value(e):
+        kind = F.schema_of_variant(e["v"])
+        number = kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
+        return (
+            F.when(kind == "STRING", e["t"]["value"])
+            .when(number, F.coalesce(e["raw"], e["t"]["value"]))
+        )
+
     json_pairs = F.transform(
         _json_entries(text),
-        lambda e: F.struct(
-            e["t"]["key"].alias("k"),
-            F.when(
-                F.schema_of_variant(e["v"]).rlike("^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"),
-                e["t"]["value"],
-            ).alias("v"),
-        ),
+        lambda e: F.struct(e["t"]["key"].alias("k"), json_value(e).alias("v")),
     )
     form_pairs = F.transform(
         F.filter(F.split(text, "&"), lambda p: F.instr(p, "=") > 0),
