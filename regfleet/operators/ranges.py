@@ -53,3 +53,64 @@ def address_ranges(regs: DataFrame, keys: list[str]) -> DataFrame:
     r = contiguous_ranges(register_addresses(regs, keys), keys, "addr", 1, alone="alone")
     return r.select(*keys, F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
                     F.col("n").cast("int").alias("n"))
+
+
+# ---- day-split forms for long per-key histories ------------------------------
+
+DAY_MS = 86_400_000
+
+
+def with_previous(df: DataFrame, key: list[str], order: str, cols: list[str], day_ms: int = DAY_MS) -> DataFrame:
+    """Add ``_prev_<c>`` for each column: its value in the previous row of the key (by ``order``).
+
+    Rows are compared inside (key, day); a day's first row takes the last row
+    of the nearest earlier day from a per-day summary, so no task holds a
+    whole key. ``order`` must be unique within a key.
+    """
+    d = df.withColumn("_day", F.floor(F.col(order) / F.lit(day_ms)))
+    w = Window.partitionBy(*key, "_day").orderBy(order)
+    last = d.groupBy(*key, "_day").agg(F.max_by(F.struct(order, *cols), order).alias("_last"))
+    prev_day = last.select(
+        *key, "_day", F.lag("_last").over(Window.partitionBy(*key).orderBy("_day")).alias("_pd")
+    )
+    d = d.withColumn("_first", F.row_number().over(w) == 1)
+    for c in [order, *cols]:
+        d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    d = d.join(prev_day, [*key, "_day"], "left")
+    for c in [order, *cols]:
+        d = d.withColumn(f"_prev_{c}", F.when(F.col("_first"), F.col("_pd")[c]).otherwise(F.col(f"_lag_{c}")))
+    return d.drop("_pd", "_first", *[f"_lag_{c}" for c in [order, *cols]])
+
+
+def segments(df: DataFrame, key: list[str], order: str, carry: list[str] = ()) -> DataFrame:
+    """Split each key's rows (with ``_day``, ``_start`` and ``_prev_<order>``) into segments
+    that begin at rows flagged ``_start``: start, end, n_rows and the start row's ``carry``.
+
+    A row's position in its key is the count of earlier days' rows plus its rank
+    in its day, so no window spans a whole key's rows.
+    """
+    carry = list(carry)
+    w = Window.partitionBy(*key, "_day").orderBy(order)
+    d = df.withColumn("_rn", F.row_number().over(w))
+    per_day = d.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_cnt"), F.max(order).alias("_dmax"))
+    before = per_day.withColumn(
+        "_before",
+        F.coalesce(F.sum("_cnt").over(Window.partitionBy(*key).orderBy("_day")
+                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    totals = per_day.groupBy(*key).agg(F.sum("_cnt").alias("_total"), F.max("_dmax").alias("_end"))
+    starts = (
+        d.filter("_start").join(before.select(*key, "_day", "_before"), [*key, "_day"])
+        .select(*key, order, f"_prev_{order}", *carry, (F.col("_before") + F.col("_rn")).alias("_ord"))
+    )
+    ws = Window.partitionBy(*key).orderBy(order)
+    starts = starts.withColumn("_next_ord", F.lead("_ord").over(ws)).withColumn(
+        "_next_prev", F.lead(f"_prev_{order}").over(ws)
+    ).join(totals, key)
+    return starts.select(
+        *key,
+        F.col(order).alias("start"),
+        F.coalesce("_next_prev", "_end").alias("end"),
+        (F.coalesce(F.col("_next_ord"), F.col("_total") + 1) - F.col("_ord")).alias("n"),
+        *carry,
+    )

@@ -371,8 +371,10 @@ def config_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_coverage_ranges(spark: SparkSession, folder: str, max_delta_ms: int = DAY_MS) -> DataFrame:
-    hist = Inputs(spark, folder).table("hist_stats")
-    r = R.contiguous_ranges(hist, ["device_id"], "t", max_delta_ms)
+    hist = Inputs(spark, folder).table("hist_stats").select("device_id", "t").distinct()
+    p = R.with_previous(hist, ["device_id"], "t", [])
+    p = p.withColumn("_start", F.col("_prev_t").isNull() | ((F.col("t") - F.col("_prev_t")) > F.lit(max_delta_ms)))
+    r = R.segments(p, ["device_id"], "t")
     return r.select("device_id", F.col("start").alias("start_t"), F.col("end").alias("end_t"),
                     F.col("n").alias("n_rows"), (F.col("end") - F.col("start")).alias("span_ms"))
 
@@ -467,3 +469,17 @@ def profile_compliance(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     st = ST.current_state(inp.polls, inp.registers)
     return S.profile_compliance(inp.table("assignments"), inp.table("profiles"), st, inp.registers)
+
+
+def feed_volume_daily(spark: SparkSession, folder: str, interval_ms: int | None = 300_000) -> DataFrame:
+    """Per device, register and UTC day: how many messages the publish feed emits,
+    split into first, changed and heartbeat ('due') emissions, to size the broker."""
+    inp = Inputs(spark, folder)
+    regs = M.message_registers(inp.registers)
+    emitted = H.emissions(inp.polls, regs, interval_ms).filter(F.col("reason").isNotNull())
+    return emitted.groupBy("device_id", "name", F.to_date(F.timestamp_millis("poll_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum((F.col("reason") == "first").cast("long")).alias("n_first"),
+        F.sum((F.col("reason") == "changed").cast("long")).alias("n_changed"),
+        F.sum((F.col("reason") == "due").cast("long")).alias("n_due"),
+    )

@@ -90,3 +90,10 @@ def test_odd_rows_run(spark, odd):
     for q in (Q.decode_readings, Q.current_state, Q.status_latest, Q.config_latest, Q.dedupe_history,
               Q.poll_rejects, Q.request_rejects):
         assert q(spark, odd).count() >= 0
+
+
+def test_feed_volume_adds_up_to_the_feed(spark, small):
+    vol = Q.feed_volume_daily(spark, small)
+    total = vol.agg(F.sum("n_messages")).first()[0]
+    assert total == Q.topic_messages(spark, small).count()
+    assert vol.filter(F.col("n_first") + F.col("n_changed") + F.col("n_due") != F.col("n_messages")).count() == 0
