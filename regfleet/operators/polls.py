@@ -161,6 +161,11 @@ def register_reads(polls: DataFrame, registers: DataFrame) -> DataFrame:
     address failed or came back short) and ``torn`` (answers of different times).
     """
     cells = small_broadcast(register_cells(registers), "register cells")
+    # Shuffle the compact poll rows once by (device_id, poll_ms): explode and the
+    # broadcast join keep that partitioning, so gathering per (poll, register)
+    # needs no second exchange, and a busy device spreads over all tasks.
+    n = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    polls = polls.repartition(n, "device_id", "poll_ms")
     j = poll_cells(polls).join(cells, ["model", "kind", "address"]).select(
         "device_id", "poll_ms", "reg_id", "off", "bi", "word", "read_ms")
     aggs = []
