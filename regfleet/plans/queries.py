@@ -204,7 +204,7 @@ def upsert_device_state(spark: SparkSession, folder: str, cut_ms: int = 17726688
 def carry_forward(spark: SparkSession, folder: str, dbtable: str = "stats") -> DataFrame:
     inp = Inputs(spark, folder)
     regs = ST.table_registers(inp.registers, dbtable)
-    return ST.carry_forward(inp.polls, regs).select(
+    return H.emissions(inp.polls, regs, None).select(
         "device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "fresh", "error")
 
 

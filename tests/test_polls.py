@@ -146,3 +146,15 @@ def test_carry_forward_matches_brute_force(spark, small):
                 assert row["raw_hex"] == "" and row["read_ms"] == 0
             checked += 1
     assert checked == len(reads) and len(cf) >= len(reads)
+
+
+def test_sorted_pass_equals_day_split_windows(spark, small):
+    from regfleet.operators.history import emissions
+    from regfleet.plans.context import Inputs
+    inp = Inputs(spark, small)
+    regs = ST.table_registers(inp.registers, "stats")
+    cols = ["device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "fresh", "error"]
+    a = ST.carry_forward(inp.polls, regs).select(*cols)
+    b = emissions(inp.polls, regs, None).select(*cols)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
