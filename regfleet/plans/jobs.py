@@ -21,7 +21,6 @@ from regfleet.operators import polls as P
 from regfleet.operators import settings as S
 from regfleet.operators import state as ST
 from regfleet.sources.catalog import Catalog
-from regfleet.sources.tables import read_history
 
 DAY = "date"
 

@@ -35,10 +35,6 @@ STATE_COLUMNS = ST.STATE_COLUMNS
 READING_COLUMNS = P.READING_COLUMNS
 
 
-def _hist_columns(inp: Inputs, dbtable: str) -> list[str]:
-    return [n for n, _ in H.history_columns(inp.catalog, dbtable)]
-
-
 # ---- catalog --------------------------------------------------------------
 
 def catalog_registers(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
@@ -158,3 +157,11 @@ def test_sorted_pass_equals_day_split_windows(spark, small):
     b = emissions(inp.polls, regs, None).select(*cols)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_decode_plan_broadcasts_catalog_and_shuffles_once(spark, small):
+    from regfleet.plans.context import Inputs
+    inp = Inputs(spark, small)
+    plan = P.readings_table(inp.polls, inp.registers)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
