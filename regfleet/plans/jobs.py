@@ -42,10 +42,13 @@ def _write_partitions(df: DataFrame, path: str, partition_col: str = DAY) -> Non
      .partitionBy(partition_col).parquet(path))
 
 
-def ingest_readings(spark: SparkSession, polls: DataFrame, catalog: Catalog, target: str) -> DataFrame:
+def ingest_readings(spark: SparkSession, polls: DataFrame, catalog: Catalog, target: str,
+                    models: DataFrame | None = None) -> DataFrame:
     """Decode the whole poll log into ``<target>/readings`` (by UTC date of poll_ms) and write
-    quarantined problems to ``<target>/quarantine``. Returns the written readings."""
-    rejects = P.poll_rejects(polls, catalog.models)
+    quarantined problems to ``<target>/quarantine``. ``models`` lists the models that
+    have a catalog document (default: those with accepted registers). Returns the
+    written readings."""
+    rejects = P.poll_rejects(polls, catalog.models if models is None else models)
     rejects.write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
     readings = P.readings_table(polls, catalog.registers).withColumn(DAY, _utc_date("poll_ms"))
     _write_partitions(readings, os.path.join(target, "readings"))

@@ -72,7 +72,7 @@ def explode_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def poll_rejects(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return P.poll_rejects(inp.polls, inp.catalog.models)
+    return P.poll_rejects(inp.polls, inp.table("catalog_docs").select("model"))
 
 
 def assemble_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,8 @@ def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return J.ingest_readings(spark, inp.polls, inp.catalog, fresh_path(spark, "ingest")).select(*READING_COLUMNS)
+    return J.ingest_readings(spark, inp.polls, inp.catalog, fresh_path(spark, "ingest"),
+                             inp.table("catalog_docs").select("model")).select(*READING_COLUMNS)
 
 
 def route_readings(spark: SparkSession, folder: str) -> DataFrame:

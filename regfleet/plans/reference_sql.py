@@ -131,3 +131,33 @@ SELECT device_id, model, poll_ms, kind, address, word, read_ms, word IS NULL AS
 FROM w
 QUALIFY row_number() OVER (PARTITION BY device_id, poll_ms, kind, address ORDER BY bi) = 1
 """
+
+# Quarantine list of the poll log.
+POLL_REJECTS = """
+WITH p AS (SELECT DISTINCT ON (device_id, poll_ms) * FROM polls),
+b AS (SELECT device_id, poll_ms, unnest(blocks) AS b FROM p),
+rep AS (
+  SELECT device_id, poll_ms, 'repeated_poll' AS reason, '' AS block_kind, -1 AS block_start,
+         (count(*) - 1)::INT AS n
+  FROM polls GROUP BY device_id, poll_ms HAVING count(*) > 1
+),
+unk AS (
+  SELECT device_id, poll_ms, 'unknown_model', '', -1, 1 FROM p
+  WHERE model NOT IN (SELECT model FROM catalog_docs)
+),
+emp AS (SELECT device_id, poll_ms, 'empty_poll', '', -1, 1 FROM p WHERE len(blocks) = 0),
+short AS (
+  SELECT DISTINCT device_id, poll_ms, 'short_answer', b.kind, b.start, 1 FROM b
+  WHERE NOT coalesce(b.error, false) AND b.read_ms IS NOT NULL
+    AND b.kind IN ('input', 'holding', 'coil', 'discrete')
+    AND (CASE WHEN b.kind IN ('input', 'holding') THEN coalesce(len(b.words), 0)
+              ELSE coalesce(len(b.bits), 0) END) < b.count
+),
+bad AS (
+  SELECT DISTINCT device_id, poll_ms, 'bad_block', coalesce(b.kind, ''), b.start, 1 FROM b
+  WHERE b.count IS NULL OR b.count < 1 OR b.kind IS NULL
+     OR b.kind NOT IN ('input', 'holding', 'coil', 'discrete')
+)
+SELECT * FROM rep UNION ALL SELECT * FROM unk UNION ALL SELECT * FROM emp
+UNION ALL SELECT * FROM short UNION ALL SELECT * FROM bad
+"""
