@@ -161,3 +161,29 @@ bad AS (
 SELECT * FROM rep UNION ALL SELECT * FROM unk UNION ALL SELECT * FROM emp
 UNION ALL SELECT * FROM short UNION ALL SELECT * FROM bad
 """
+
+# Catalog entries the loader refuses: bad names first, then every copy of a
+# name repeated among a model's entries that are not disabled.
+CATALOG_REJECTS = """
+WITH d AS (SELECT model, doc::JSON AS j FROM catalog_docs),
+c AS (
+  SELECT model, j, unnest(json_keys(j, '$.registers')) AS category FROM d
+),
+e AS (
+  SELECT model, category,
+         unnest(CAST(json_extract(j, '$.registers.' || category) AS JSON[])) AS entry,
+         generate_subscripts(CAST(json_extract(j, '$.registers.' || category) AS JSON[]), 1) AS position
+  FROM c
+),
+live AS (
+  SELECT model, category, position::INT AS position, entry->>'name' AS name FROM e
+  WHERE coalesce(lower(entry->>'disable'), '') <> 'true'
+),
+judged AS (
+  SELECT model, category, position, name,
+    CASE WHEN name IS NULL OR NOT regexp_full_match(name, '[a-z][a-z_0-9]+') THEN 'bad_name'
+         WHEN count(*) OVER (PARTITION BY model, name) > 1 THEN 'repeated_name' END AS reason
+  FROM live
+)
+SELECT model, category, position, name, reason FROM judged WHERE reason IS NOT NULL
+"""
