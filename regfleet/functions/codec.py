@@ -78,7 +78,7 @@ def decode_number(dtype: Column, raw: Column, scale: Column, signed: Column) ->
 def decode_text(dtype: Column, raw: Column) -> Column:
     """Clock and timer layouts as text, zero-padded and never validated."""
     w0, w1, w2 = F.get(raw, 0), F.get(raw, 1), F.get(raw, 2)
-    return (
+    return F.when(raw.isNull(), F.lit(None).cast("string")).otherwise(
         F.when(dtype == "delay_hm", F.format_string("%02d:%02d", hi(w0), lo(w0)))
         .when(dtype == "delay_smh", F.format_string("%02d:%02d:%02d", w2, w1, w0))
         .when(

@@ -187,3 +187,115 @@ judged AS (
 )
 SELECT model, category, position, name, reason FROM judged WHERE reason IS NOT NULL
 """
+
+# The accepted registers of every catalog document, as common table
+# expressions (d, c, e, f, judged, regs) shared by the queries below.
+CATALOG_CTES = """
+d AS (SELECT model, doc::JSON AS j FROM catalog_docs),
+c AS (
+  SELECT model, j, unnest(json_keys(j, '$.registers')) AS category,
+         generate_subscripts(json_keys(j, '$.registers'), 1) AS ci
+  FROM d
+),
+e AS (
+  SELECT model, category, ci,
+         unnest(CAST(json_extract(j, '$.registers.' || category) AS JSON[])) AS entry,
+         generate_subscripts(CAST(json_extract(j, '$.registers.' || category) AS JSON[]), 1) AS position
+  FROM c
+),
+f AS (
+  SELECT model, category, position::INT AS position,
+    row_number() OVER (PARTITION BY model ORDER BY ci, position)::INT AS ordinal,
+    entry->>'name' AS name, entry->>'type' AS kind,
+    CASE WHEN regexp_full_match(trim(entry->>'address'), '[0-9A-Fa-f]+[hH]')
+         THEN ('0x' || left(trim(entry->>'address'), -1))::INT
+         ELSE TRY_CAST(trim(entry->>'address') AS INT) END AS address,
+    coalesce(entry->>'dtype', 'short') AS dtype,
+    coalesce(entry->>'scale', '1') AS scale_text,
+    coalesce(entry->>'unit', '') AS unit,
+    coalesce(entry->>'dbtable', 'none') AS dbtable,
+    coalesce(lower(entry->>'skip_db') = 'true', false) AS skip_db,
+    coalesce(lower(entry->>'write_only') = 'true', false) AS write_only,
+    coalesce(lower(entry->>'read_alone') = 'true', false) AS read_alone,
+    coalesce(lower(entry->>'signed') = 'true', false) AS signed,
+    coalesce(lower(entry->>'disable') = 'true', false) AS disabled,
+    entry->>'id' AS id, entry->>'description' AS description
+  FROM e
+),
+judged AS (
+  SELECT *,
+    CASE WHEN name IS NULL OR NOT regexp_full_match(name, '[a-z][a-z_0-9]+') THEN 'bad_name'
+         WHEN count(*) OVER (PARTITION BY model, name) > 1 THEN 'repeated_name' END AS reason
+  FROM f WHERE NOT disabled
+),
+regs AS (
+  SELECT *, CASE dtype WHEN 'long' THEN 2 WHEN 'delay_smh' THEN 3 WHEN 'date_sm_hd_MY' THEN 3 ELSE 1 END AS width
+  FROM judged WHERE reason IS NULL
+)"""
+
+# One row per accepted register per model.
+CATALOG_REGISTERS = "WITH " + CATALOG_CTES + """
+SELECT model, name, category, ordinal, kind, address, width::INT AS width, dtype,
+       scale_text::DOUBLE AS scale, unit, dbtable, skip_db, write_only, read_alone, signed,
+       (dbtable NOT IN ('', 'none') AND NOT skip_db AND NOT write_only) AS logged, id, description
+FROM regs
+"""
+
+# Decoded readings: each present register of each distinct poll, gathered from
+# the first block that asked for each of its addresses, then decoded.
+DECODE_READINGS = "WITH " + CATALOG_CTES + """,
+b AS (SELECT device_id, model, poll_ms, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS bi FROM polls),
+cells AS (
+  SELECT device_id, model, poll_ms, bi, b.kind AS kind, b.start + j AS address,
+    CASE
+      WHEN coalesce(b.error, false) OR b.read_ms IS NULL THEN NULL
+      WHEN b.kind IN ('input', 'holding') THEN b.words[j + 1]
+      WHEN b.kind IN ('coil', 'discrete') THEN CASE b.bits[j + 1] WHEN true THEN 1 WHEN false THEN 0 END
+    END::INT AS word,
+    b.read_ms AS read_ms
+  FROM (SELECT *, unnest(range(0, greatest(b.count, 0))) AS j FROM b)
+),
+first_cells AS (
+  SELECT * FROM cells
+  QUALIFY row_number() OVER (PARTITION BY device_id, poll_ms, kind, address ORDER BY bi) = 1
+),
+ra AS (SELECT r.*, unnest(range(0, r.width)) AS off FROM regs r),
+jn AS (
+  SELECT c.device_id, c.poll_ms, ra.model, ra.name, ra.off, c.word, c.read_ms
+  FROM first_cells c JOIN ra ON c.model = ra.model AND c.kind = ra.kind AND c.address = ra.address + ra.off
+),
+g AS (
+  SELECT device_id, poll_ms, model, name, count(*) AS n_present, count(word) AS n_words,
+         count(DISTINCT read_ms) AS n_times, max(CASE WHEN off = 0 THEN read_ms END) AS read_ms,
+         list(word ORDER BY off) AS words
+  FROM jn GROUP BY device_id, poll_ms, model, name
+),
+rd AS (
+  SELECT g.*, r.dtype, r.scale_text, r.signed, r.width,
+    (n_present < r.width OR n_words < n_present OR n_times > 1) AS error
+  FROM g JOIN regs r USING (model, name)
+),
+v AS (
+  SELECT *, CASE WHEN NOT error THEN words END AS raw,
+    words[1] AS w0, words[2] AS w1, words[3] AS w2
+  FROM rd
+)
+SELECT device_id, model, poll_ms, name, dtype,
+  CASE WHEN NOT error THEN array_to_string(list_transform(words, lambda w: lpad(lower(hex(w)), 4, ' ')), ' ') END AS raw_hex,
+  CASE WHEN error THEN NULL
+       WHEN dtype = 'short' THEN ((CASE WHEN signed AND w0 >= 32768 THEN w0 - 65536 ELSE w0 END)::DECIMAL(20,0)
+                                   * scale_text::DECIMAL(20,10))::DOUBLE
+       WHEN dtype = 'long' THEN ((CASE WHEN (w1::BIGINT << 16 | w0) >= 2147483648
+                                       THEN (w1::BIGINT << 16 | w0) - 4294967296
+                                       ELSE (w1::BIGINT << 16 | w0) END)::DECIMAL(20,0)
+                                  * scale_text::DECIMAL(20,10))::DOUBLE
+  END AS value_num,
+  CASE WHEN error THEN NULL
+       WHEN dtype = 'delay_hm' THEN printf('%02d:%02d', w0 >> 8, w0 & 255)
+       WHEN dtype = 'delay_smh' THEN printf('%02d:%02d:%02d', w2, w1, w0)
+       WHEN dtype = 'date_sm_hd_MY' THEN printf('%04d-%02d-%02dT%02d:%02d:%02d',
+            2000 + (w2 >> 8), w2 & 255, w1 >> 8, w1 & 255, w0 >> 8, w0 & 255)
+  END AS value_text,
+  read_ms, error
+FROM v
+"""
