@@ -241,10 +241,10 @@ SELECT model, name, category, ordinal, kind, address, width::INT AS width, dtype
 FROM regs
 """
 
-# Decoded readings: each present register of each distinct poll, gathered from
-# the first block that asked for each of its addresses, then decoded.
-DECODE_READINGS = "WITH " + CATALOG_CTES + """,
-b AS (SELECT device_id, model, poll_ms, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS bi FROM polls),
+# Gathering register words per distinct poll (after CATALOG_CTES): cells of
+# every block, the first block per address, and one row per present register
+# with its words, error flags and time.
+GATHER_CTES = """b AS (SELECT device_id, model, poll_ms, unnest(blocks) AS b, generate_subscripts(blocks, 1) AS bi FROM polls),
 cells AS (
   SELECT device_id, model, poll_ms, bi, b.kind AS kind, b.start + j AS address,
     CASE
@@ -279,7 +279,11 @@ v AS (
   SELECT *, CASE WHEN NOT error THEN words END AS raw,
     words[1] AS w0, words[2] AS w1, words[3] AS w2
   FROM rd
-)
+)"""
+
+# Decoded readings: each present register of each distinct poll, gathered from
+# the first block that asked for each of its addresses, then decoded.
+READINGS_SELECT = """
 SELECT device_id, model, poll_ms, name, dtype,
   CASE WHEN NOT error THEN array_to_string(list_transform(words, lambda w: lpad(lower(hex(w)), 4, ' ')), ' ') END AS raw_hex,
   CASE WHEN error THEN NULL
@@ -299,3 +303,80 @@ SELECT device_id, model, poll_ms, name, dtype,
   read_ms, error
 FROM v
 """
+
+DECODE_READINGS = "WITH " + CATALOG_CTES + ",\n" + GATHER_CTES + READINGS_SELECT
+
+# Raw words per present register; null words when the read failed, was partial or torn.
+ASSEMBLE_READINGS = "WITH " + CATALOG_CTES + ",\n" + GATHER_CTES + """
+SELECT device_id, model, poll_ms, name, raw, read_ms, error FROM v
+"""
+
+# Readings as a named CTE, for the jobs built on them.
+_READINGS = "WITH " + CATALOG_CTES + ",\n" + GATHER_CTES + ",\nreadings AS (" + READINGS_SELECT + ")"
+
+# Readings of logged registers, tagged with their history table.
+ROUTE_READINGS = _READINGS + """
+SELECT r.device_id, r.poll_ms, r.name, r.raw_hex, r.value_num, r.value_text, r.read_ms, g.dbtable, r.error
+FROM readings r JOIN regs g USING (model, name)
+WHERE g.dbtable NOT IN ('', 'none') AND NOT g.skip_db AND NOT g.write_only
+"""
+
+# First good reading and each good reading whose raw words changed, per device
+# and register (registers neither skip_db nor write_only).
+CHANGED_READINGS = _READINGS + """,
+good AS (
+  SELECT r.* FROM readings r JOIN regs g USING (model, name)
+  WHERE NOT r.error AND NOT g.skip_db AND NOT g.write_only
+)
+SELECT device_id, poll_ms, name, raw_hex, value_num, value_text, read_ms FROM good
+QUALIFY lag(raw_hex) OVER (PARTITION BY device_id, name ORDER BY poll_ms) IS DISTINCT FROM raw_hex
+"""
+
+# Daily minimum and maximum of numeric good readings.
+DAILY_REGISTER_EXTREMES = _READINGS + """
+SELECT device_id, name, CAST(to_timestamp(poll_ms // 1000) AT TIME ZONE 'UTC' AS DATE) AS day,
+       min(value_num) AS min_value, max(value_num) AS max_value, count(*) AS n_readings,
+       min(poll_ms) AS first_poll_ms, max(poll_ms) AS last_poll_ms
+FROM readings WHERE NOT error AND value_num IS NOT NULL
+GROUP BY device_id, name, day
+"""
+
+# How often each model's registers fail, come back partial or torn.
+REGISTER_FAULT_SUMMARY = "WITH " + CATALOG_CTES + ",\n" + GATHER_CTES + """,
+flags AS (
+  SELECT *, n_present < width AS partial, n_words < n_present AS failed,
+         n_present >= width AND n_words >= n_present AND n_times > 1 AS torn
+  FROM v
+)
+SELECT model, name, count(*) AS n_readings, sum(error::BIGINT) AS n_error,
+       sum(partial::BIGINT) AS n_partial, sum(failed::BIGINT) AS n_failed, sum(torn::BIGINT) AS n_torn,
+       count(DISTINCT device_id) AS n_devices
+FROM flags GROUP BY model, name
+"""
+
+# Current state of every accepted register of each device's latest catalog model.
+CURRENT_STATE = _READINGS + """,
+dm AS (
+  SELECT device_id, arg_max(model, poll_ms) AS model FROM polls
+  WHERE model IN (SELECT model FROM catalog_docs) GROUP BY device_id
+),
+lu AS (
+  SELECT device_id, max(list_max([b.read_ms FOR b IN blocks])) AS last_update_ms FROM polls GROUP BY device_id
+),
+gd AS (
+  SELECT device_id, name, arg_max(struct_pack(raw_hex, value_num, value_text, read_ms), poll_ms) AS g
+  FROM readings WHERE NOT error GROUP BY device_id, name
+),
+la AS (SELECT device_id, name, arg_max(error, poll_ms) AS e FROM readings GROUP BY device_id, name)
+SELECT dm.device_id, dm.model, r.name,
+  coalesce(gd.g.raw_hex, '') AS raw_hex,
+  CASE WHEN gd.g IS NOT NULL THEN gd.g.value_num WHEN r.dtype IN ('short', 'long') THEN 0.0 END AS value_num,
+  CASE WHEN gd.g IS NOT NULL THEN gd.g.value_text WHEN r.dtype NOT IN ('short', 'long') THEN '0' END AS value_text,
+  coalesce(gd.g.read_ms, 0) AS read_ms,
+  coalesce(la.e, true) AS error,
+  lu.last_update_ms
+FROM dm JOIN regs r ON r.model = dm.model
+LEFT JOIN gd ON gd.device_id = dm.device_id AND gd.name = r.name
+LEFT JOIN la ON la.device_id = dm.device_id AND la.name = r.name
+LEFT JOIN lu ON lu.device_id = dm.device_id
+"""
