@@ -219,7 +219,7 @@ f AS (
     coalesce(lower(entry->>'read_alone') = 'true', false) AS read_alone,
     coalesce(lower(entry->>'signed') = 'true', false) AS signed,
     coalesce(lower(entry->>'disable') = 'true', false) AS disabled,
-    entry->>'id' AS id, entry->>'description' AS description
+    entry->>'id' AS id, entry->>'description' AS description, entry
   FROM e
 ),
 judged AS (
@@ -380,3 +380,65 @@ LEFT JOIN gd ON gd.device_id = dm.device_id AND gd.name = r.name
 LEFT JOIN la ON la.device_id = dm.device_id AND la.name = r.name
 LEFT JOIN lu ON lu.device_id = dm.device_id
 """
+
+# Labelled status fields of every accepted register (after CATALOG_CTES).
+STATUS_FIELD_CTES = """
+fk AS (
+  SELECT model, name AS register, entry, unnest(json_keys(entry, '$.status_bits')) AS key FROM regs
+),
+fields AS (
+  SELECT model, register, key,
+    split_part(key, '|', 1) AS mask_text,
+    CASE WHEN strpos(key, '|') > 0 THEN substr(key, strpos(key, '|') + 1) ELSE '' END AS tag,
+    register || '.' || split_part(key, '|', 1) AS field_id,
+    CASE WHEN regexp_full_match(split_part(key, '|', 1), '[0-9A-Fa-f]+[hH]')
+         THEN ('0x' || left(split_part(key, '|', 1), -1))::INT
+         ELSE TRY_CAST(split_part(key, '|', 1) AS INT) END AS mask,
+    json_extract(entry, '$.status_bits."' || key || '"') AS labels
+  FROM fk
+),
+labels AS (
+  SELECT model, register, mask_text, tag, field_id, mask,
+    unnest(json_keys(labels)) AS code_text, labels
+  FROM fields
+),
+labelled AS (
+  SELECT model, register, mask_text, tag, field_id, mask,
+    CASE WHEN regexp_full_match(code_text, '[0-9A-Fa-f]+[hH]')
+         THEN ('0x' || left(code_text, -1))::INT ELSE TRY_CAST(code_text AS INT) END AS code,
+    json_extract_string(labels, '$."' || code_text || '"') AS label
+  FROM labels
+)"""
+
+# Labelled status fields: one row per label.
+CATALOG_STATUS_FIELDS = "WITH " + CATALOG_CTES + ",\n" + STATUS_FIELD_CTES + """
+SELECT model, register, mask_text, tag, field_id, mask,
+       bit_count((mask & -mask) - 1)::INT AS shift, code, label
+FROM labelled
+"""
+
+# Flagship: each device's newest clean stats row, one row per labelled field of
+# model sc20 (status words bank_state, charger_state and output_state).
+STATUS_LATEST = "WITH " + CATALOG_CTES + ",\n" + STATUS_FIELD_CTES + """,
+h AS (SELECT DISTINCT * FROM hist_stats),
+k AS (SELECT device_id, t FROM h GROUP BY device_id, t HAVING count(*) = 1),
+latest AS (
+  SELECT h.* FROM h SEMI JOIN k USING (device_id, t)
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY t DESC) = 1
+),
+words AS (
+  UNPIVOT (SELECT device_id, t, bank_state, charger_state, output_state FROM latest)
+  ON bank_state, charger_state, output_state INTO NAME register VALUE word
+),
+sf AS (
+  SELECT DISTINCT register, field_id, tag, mask FROM labelled WHERE model = 'sc20'
+),
+coded AS (
+  SELECT w.device_id, w.t, sf.field_id, sf.tag,
+         ((w.word & sf.mask) >> bit_count((sf.mask & -sf.mask) - 1))::INT AS code
+  FROM words w JOIN sf USING (register)
+)
+SELECT c.device_id, to_timestamp(c.t // 1000)::TIMESTAMP AS time, c.field_id AS id, c.tag AS descr, c.code,
+       l.label AS msg
+FROM coded c LEFT JOIN labelled l ON l.model = 'sc20' AND l.field_id = c.field_id AND l.code = c.code
+"""

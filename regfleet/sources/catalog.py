@@ -237,9 +237,9 @@ class Catalog:
         return [(r["name"], r["dtype"]) for r in rows]
 
     def fields_of(self, model: str) -> list:
-        """The status-field definitions of one model, collected (a few dozen rows)."""
+        """The labelled status-field definitions of one model, collected (a few dozen rows)."""
         return (
-            self.field_defs.filter(F.col("model") == model)
+            self.field_defs.filter((F.col("model") == model) & (F.size("labels") > 0))
             .orderBy("field_id").collect()
         )
 
