@@ -236,11 +236,12 @@ def _carry_batch(pdf: pd.DataFrame, carry: dict, interval_ms, cursor: list) -> p
     })
 
 
-def carry_and_emit(grid: DataFrame, interval_ms: int | None) -> DataFrame:
+def carry_and_emit(grid: DataFrame, interval_ms: int | None, emitted_only: bool = False) -> DataFrame:
     """Carried state of every (poll, register) grid row plus the heartbeat ``reason``, in
     one pass: rows are hash-partitioned by (device, register), sorted by poll
     (a reading before its placeholder), and scanned by ``mapInPandas`` holding
-    only the current key's carried values and cursor.
+    only the current key's carried values and cursor. With ``emitted_only``
+    the pass returns only the rows that emit, so fewer rows travel back.
     """
     cols = ["device_id", "model", "name", "dtype", "poll_ms", "present", "raw_hex", "value_num",
             "value_text", "read_ms", "error"]
@@ -252,6 +253,7 @@ def carry_and_emit(grid: DataFrame, interval_ms: int | None) -> DataFrame:
         carry: dict = {}
         cursor = [None, None, None, None]
         for pdf in batches:
-            yield _carry_batch(pdf, carry, interval_ms, cursor)
+            out = _carry_batch(pdf, carry, interval_ms, cursor)
+            yield out[out["reason"].notna()] if emitted_only else out
 
     return ordered.mapInPandas(run, CARRIED_SCHEMA)

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 # falls back to a shuffle join, so a broadcast never grows with the facts.
 BROADCAST_MAX_ROWS = 200_000
 
-_checked: dict[int, bool] = {}
+_checked: dict[tuple, bool] = {}
 
 
 def small_broadcast(df: DataFrame, what: str = "", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` if its row count is within ``max_rows``, else ``df``.
 
-    The count is taken once per DataFrame object; dimension tables are cached,
-    so the check is cheap.
+    The count is taken once per distinct plan (by its semantic hash), so the
+    same catalog subset is checked once per session; dimension tables are
+    cached, so the check is cheap.
     """
-    key = id(df)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     ok = _checked.get(key)
     if ok is None:
         ok = df.limit(max_rows + 1).count() <= max_rows

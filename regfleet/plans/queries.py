@@ -473,7 +473,7 @@ def feed_volume_daily(spark: SparkSession, folder: str, interval_ms: int | None
     split into first, changed and heartbeat ('due') emissions, to size the broker."""
     inp = Inputs(spark, folder)
     regs = M.message_registers(inp.registers)
-    emitted = H.emissions(inp.polls, regs, interval_ms).filter(F.col("reason").isNotNull())
+    emitted = H.emissions(inp.polls, regs, interval_ms, emitted_only=True)
     return emitted.groupBy("device_id", "name", F.to_date(F.timestamp_millis("poll_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum((F.col("reason") == "first").cast("long")).alias("n_first"),
