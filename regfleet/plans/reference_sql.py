@@ -442,3 +442,34 @@ SELECT c.device_id, to_timestamp(c.t // 1000)::TIMESTAMP AS time, c.field_id AS
        l.label AS msg
 FROM coded c LEFT JOIN labelled l ON l.model = 'sc20' AND l.field_id = c.field_id AND l.code = c.code
 """
+
+# How many devices show each code of each field on the status dashboard.
+FLEET_STATUS_COUNTS = "WITH s AS (" + STATUS_LATEST + """)
+SELECT id, code, any_value(descr) AS descr, any_value(msg) AS msg, count(DISTINCT device_id) AS n_devices
+FROM s GROUP BY id, code
+"""
+
+# Every move of a device's status field to a different code in the clean history.
+STATUS_TRANSITIONS = "WITH " + CATALOG_CTES + ",\n" + STATUS_FIELD_CTES + """,
+h AS (SELECT DISTINCT * FROM hist_stats),
+k AS (SELECT device_id, t FROM h GROUP BY device_id, t HAVING count(*) = 1),
+clean AS (SELECT h.* FROM h SEMI JOIN k USING (device_id, t)),
+words AS (
+  UNPIVOT (SELECT device_id, t, bank_state, charger_state, output_state FROM clean)
+  ON bank_state, charger_state, output_state INTO NAME register VALUE word
+),
+sf AS (SELECT DISTINCT register, field_id, mask FROM labelled WHERE model = 'sc20'),
+coded AS (
+  SELECT w.device_id, w.t, sf.field_id AS id,
+         ((w.word & sf.mask) >> bit_count((sf.mask & -sf.mask) - 1))::INT AS code
+  FROM words w JOIN sf USING (register)
+),
+moves AS (
+  SELECT *, lag(code) OVER (PARTITION BY device_id, id ORDER BY t) AS from_code,
+         row_number() OVER (PARTITION BY device_id, id ORDER BY t) AS rn
+  FROM coded
+)
+SELECT m.device_id, m.id, m.t, m.from_code, m.code AS to_code, l.label AS msg
+FROM moves m LEFT JOIN labelled l ON l.model = 'sc20' AND l.field_id = m.id AND l.code = m.code
+WHERE m.rn = 1 OR m.from_code <> m.code
+"""
