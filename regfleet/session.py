@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,10 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
