@@ -9,60 +9,65 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from regfleet.llm.common import TokenHashes, add_column, packed, texts, unpacked
+from regfleet.llm.common import add_column, packed, texts, unpacked
 
-#: Samples in a fingerprint; likeness is measured with a standard error of 0.05 at most.
-SAMPLES = 96
+#: Samples in a fingerprint; likeness is measured with a standard error of 0.063 at most.
+SAMPLES = 64
 
 #: Odd multipliers that turn a term's hash into five uniform numbers for each sample.
-MULTIPLIERS = np.random.default_rng(7).integers(1, 2**64, (5, SAMPLES), np.uint64) | np.uint64(1)
+MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, (5, SAMPLES), np.uint32) | np.uint32(1)
 
 
 class Sampler:
-    """Fingerprints texts; keeps the random numbers of frequent terms."""
+    """Fingerprints texts; remembers the samples of frequent terms."""
 
-    def __init__(self, most: int = 40_000, chunk: int = 4096) -> None:
+    def __init__(self, most: int = 200_000, chunk: int = 4096) -> None:
         self.most, self.chunk, self.places = most, chunk, {}
-        self.hashes = TokenHashes(seed=1)
-        self.drawn = np.empty((3, most, SAMPLES), np.float32)
-
-    def draws(self, terms: list[str]) -> np.ndarray:
-        """For each term and sample: the step r and the log of c, both gamma-distributed, and the offset b."""
-        new = [term for term in terms if term not in self.places]
-        if len(self.places) + len(new) > self.most:
-            self.places.clear()
-            new = terms
-        if new:
-            u = ((self.hashes.of(new)[:, None, None] * MULTIPLIERS) >> np.uint64(40)).astype(np.float32)
-            u = (u + np.float32(0.5)) / np.float32(2**24)
-            first = len(self.places)
-            self.drawn[:, first:first + len(new)] = (
-                -np.log(u[:, 0] * u[:, 1]), np.log(-np.log(u[:, 2] * u[:, 3])), u[:, 4])
-            self.places.update(zip(new, range(first, first + len(new)), strict=True))
-        return self.drawn[:, [self.places[term] for term in terms]]
+        self.scores = np.empty((most, SAMPLES), np.float32)
+        self.codes = np.empty((most, SAMPLES), np.uint16)
+
+    def draw(self, terms: list[tuple[str, int]]) -> None:
+        """For each term, its count and each sample: how early it comes, and what stands for it if it comes first.
+
+        The step and the rate are gamma-distributed, so the score is least with a chance in proportion to the weight.
+        """
+        hashes = np.fromiter((xxhash.xxh32_intdigest(term) for term, _ in terms), np.uint32, len(terms))
+        weight = np.log(np.array([count * len(term) for term, count in terms], np.float32))[:, None]
+        u = [((hashes[:, None] * row >> np.uint32(8)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-24)
+             for row in MULTIPLIERS]
+        step = -np.log(u[0] * u[1])
+        level = np.floor(weight / step + u[4])
+        first = len(self.places)
+        here = slice(first, first + len(terms))
+        self.scores[here] = np.log(-np.log(u[2] * u[3])) - step * (level - u[4] + 1)
+        self.codes[here] = (hashes[:, None] + level.astype(np.int32).view(np.uint32) * MULTIPLIERS[0, 0]
+                            ) * MULTIPLIERS[1, 0] >> np.uint32(16)
+        self.places.update(zip(terms, range(first, first + len(terms)), strict=True))
 
     def sign(self, text: str) -> str:
         """Four hexadecimal digits a sample. A term is a word, and its weight the bytes it fills in the text."""
-        counts = Counter(text.split())
-        terms = list(counts)
-        least, signature = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+        terms = list(Counter(text.split()).items())
+        least, signature = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint16)
         for begin in range(0, len(terms), self.chunk):
             some = terms[begin:begin + self.chunk]
-            step, log_c, offset = self.draws(some)
-            weight = np.log(np.array([counts[term] * len(term) for term in some], np.float32))[:, None]
-            level = np.floor(weight / step + offset)
-            score = log_c - step * (level - offset + 1)
-            best, sample = score.argmin(0), np.arange(SAMPLES)
-            found = (self.hashes.of(some)[best] + level[best, sample].astype(np.int64).astype(np.uint64)
-                     * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)
-            better = score[best, sample] < least
-            least = np.where(better, score[best, sample], least)
-            signature = np.where(better, found, signature)
+            new = [term for term in some if term not in self.places]
+            if len(self.places) + len(new) > self.most:
+                self.places.clear()
+                new = some
+            if new:
+                self.draw(new)
+            rows = np.fromiter(map(self.places.__getitem__, some), np.int64, len(some))
+            scores = self.scores[rows]
+            best, sample = scores.argmin(0), np.arange(SAMPLES)
+            better = scores[best, sample] < least
+            least = np.where(better, scores[best, sample], least)
+            signature = np.where(better, self.codes[rows[best], sample], signature)
         return signature.astype(">u2").tobytes().hex()
 
 
@@ -112,7 +117,7 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     ids = docs.select(F.coalesce("doc_id", F.lit(lowest)).cast("long").alias("id"))
     cuts = sorted(set(ids.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts) if parts > 1 else []))
     of = F.size(F.filter(F.array(*[F.lit(int(cut)) for cut in cuts]), lambda cut: cut <= F.col("id"))) if cuts else F.lit(0)
-    firsts = sorted(row[0] for row in ids.groupBy(of.alias("part")).agg(F.min("id")).collect())
+    firsts = sorted(row["first"] for row in ids.groupBy(of.alias("part")).agg(F.min("id").alias("first")).collect())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, guests = zstandard.ZstdCompressor(level=1).compress, {}
