@@ -6,6 +6,7 @@ import base64
 import struct
 from functools import cache
 
+import numpy as np
 import regex
 import sentencepiece
 from pyspark import SparkFiles
@@ -64,25 +65,27 @@ def model(tokens: list[bytes]) -> bytes:
 class Codec:
     """Encodes texts to ids and back; remembers the ids of frequent parts."""
 
-    def __init__(self, path: str, most: int = 300_000) -> None:
+    def __init__(self, path: str, most: int = 200_000) -> None:
         self.tokens = ranked_tokens(path)
         self.ids = {token: [rank] for rank, token in enumerate(self.tokens)}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model(self.tokens))
         self.split, self.known, self.most = regex.compile(SPLIT), {}, most
 
-    def encode(self, text: str) -> list[int]:
-        known, parts = self.known, self.split.findall(text)
-        new = list({part for part in parts if part not in known})
-        if len(known) + len(new) > self.most:
-            known.clear()
+    def encode(self, text: str) -> np.ndarray:
+        parts = self.split.findall(text)
+        new = list(set(parts).difference(self.known))
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
             new = list(set(parts))
-        raw = [part.encode() for part in new]
-        known.update(zip(new, self.processor.encode([as_characters(part) for part in raw], num_threads=1), strict=True))
-        known.update((part, self.ids[whole]) for part, whole in zip(new, raw, strict=True) if whole in self.ids)
-        return [i for part in parts for i in known[part]]
+        if new:
+            raw = [part.encode() for part in new]
+            ids = self.processor.encode([as_characters(part) for part in raw], num_threads=1)
+            self.known.update((part, np.array(self.ids.get(whole, pieces), np.int32).tobytes())
+                              for part, whole, pieces in zip(new, raw, ids, strict=True))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @cache
@@ -112,4 +115,4 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids`` stand for; it replaces a column of that name. Null has none."""
     name = shipped(encoded, ranks)
     return unpacked(add_column(packed(encoded), StructField("decoded", BinaryType()), lambda rows: [
-        codec(name).decode(ids.as_py() or ()) for ids in rows.field("token_ids")]), decoded=F.col("decoded"))
+        codec(name).decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in rows.field("token_ids")]), decoded=F.col("decoded"))

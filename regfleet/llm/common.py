@@ -18,6 +18,9 @@ from regfleet.session import fresh_path
 #: The whitespace that separates words: space, tab, line feed, vertical tab, form feed, return.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+#: So many rows have their new column made at a time, which bounds the memory that a batch of long texts takes.
+ROWS = 256
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
@@ -72,8 +75,10 @@ def add_column(df: DataFrame, field: StructField, values: Callable[[pa.StructArr
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = to_arrow_type(field.dataType)
-        for batch in batches:
-            yield batch.append_column(field.name, pa.array(values(batch["row"]), kind))
+        for whole in batches:
+            for begin in range(0, len(whole), ROWS):
+                batch = whole.slice(begin, ROWS)
+                yield batch.append_column(field.name, pa.array(values(batch["row"]), kind))
 
     return df.mapInArrow(add, schema)
 
