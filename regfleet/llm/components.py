@@ -11,7 +11,7 @@ from regfleet.llm.common import staged
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node can reach: ``node, root``, from edges ``a, b``.
 
-    Nodes without an edge to another one are left out. Each round hangs the
+    Nodes that are the smallest themselves, those without an edge included, are left out. Each round hangs the
     larger neighbours of a node, then the smaller ones, on the smallest of
     them; a long chain shrinks to a star in a few rounds. Every round is
     written to the shared folder, and only a checksum comes to the driver.
