@@ -184,7 +184,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
 
     kind = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                       ("record_type", pa.string()), ("refers_to", pa.int64())])
-    frames = index.select("bundle", "frame_at", "frame_bytes").distinct()
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.select("bundle", "frame_at", "frame_bytes").distinct().repartition(tasks, "bundle", "frame_at")
     return frames.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                    "refers_to long")
 
