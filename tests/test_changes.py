@@ -100,8 +100,8 @@ def _ranges(spark, values, max_delta, alone=()):
 
 
 def test_contiguous_ranges(spark):
-    vals = [1, 2, 5, 6, 7]
-    assert _ranges(spark, vals, 1) == [(1, 2), (5, 7)]
-    assert _ranges(spark, vals, 1, alone=(5,)) == [(1, 2), (5, 5), (6, 7)]
-    assert _ranges(spark, vals, 3) == [(1, 7)]
-    assert _ranges(spark, vals, 3, alone=(2,)) == [(1, 1), (2, 2), (5, 7)]
+    gaps = [30, 10, 22, 11, 20, 14, 21]  # in no order
+    assert _ranges(spark, gaps, 2) == [(10, 11), (14, 14), (20, 22), (30, 30)]
+    assert _ranges(spark, gaps, 8) == [(10, 30)]
+    assert _ranges(spark, gaps, 8, alone=(14, 30)) == [(10, 11), (14, 14), (20, 22), (30, 30)]
+    assert _ranges(spark, [7], 1) == [(7, 7)]

@@ -8,23 +8,23 @@ from regfleet.operators import state as ST
 from regfleet.sources import catalog as C
 from regfleet.sources import schemas
 
-# A made-up two-model catalog covering every layout.
+# The registers of a made-up greenhouse pump, one for every layout and every reason to refuse an entry.
 DOC = {
-    "category": {"live": {}},
+    "category": {"pump": {}},
     "registers": {
-        "live": [
-            {"type": "input", "name": "volts", "address": "3100h", "scale": 0.01, "dbtable": "stats"},
-            {"type": "input", "name": "power", "address": "3102h", "scale": 0.01, "dtype": "long", "dbtable": "stats"},
-            {"type": "input", "name": "state", "address": 12800, "dbtable": "stats",
-             "status_bits": {"000Ch|chg.stage": {"0": "off", "1": "hold", "2": "bulk"}, "0001h|run": {}}},
-            {"type": "holding", "name": "clock", "address": "9013h", "dtype": "date_sm_hd_MY", "dbtable": "stats"},
-            {"type": "holding", "name": "on_time", "address": "9042h", "dtype": "delay_smh", "dbtable": "config"},
-            {"type": "coil", "name": "load", "address": "2", "dbtable": "stats"},
-            {"type": "input", "name": "Bad-Name", "address": "3200h"},
-            {"type": "input", "name": "twice", "address": "3300h"},
-            {"type": "input", "name": "twice", "address": "3301h"},
-            {"type": "input", "name": "off", "address": "3302h", "disable": True},
-            {"type": "holding", "name": "secret", "address": "9066h", "write_only": True, "read_alone": True},
+        "pump": [
+            {"type": "holding", "name": "on_time", "address": 500, "dtype": "delay_smh", "dbtable": "config"},
+            {"type": "coil", "name": "load", "address": "7", "dbtable": "stats"},
+            {"type": "input", "name": "volts", "address": 40, "scale": 0.1, "dbtable": "stats"},
+            {"type": "input", "name": "power", "address": 41, "scale": 0.5, "dtype": "long", "dbtable": "stats"},
+            {"type": "input", "name": "9lives", "address": 60},
+            {"type": "input", "name": "twice", "address": 61},
+            {"type": "input", "name": "state", "address": "50h", "dbtable": "stats",
+             "status_bits": {"0070h|tank": {"0": "dry", "1": "low", "5": "full"}, "0002h|leak": {}}},
+            {"type": "input", "name": "twice", "address": 62},
+            {"type": "input", "name": "off", "address": 63, "disable": True},
+            {"type": "holding", "name": "clock", "address": "1F0h", "dtype": "date_sm_hd_MY", "dbtable": "stats"},
+            {"type": "holding", "name": "secret", "address": 777, "write_only": True},
         ]
     },
 }
@@ -47,44 +47,44 @@ def test_catalog_accepts_and_rejects(spark):
     cat = catalog(spark)
     regs = {r["name"]: r for r in cat.registers.collect()}
     assert sorted(regs) == ["clock", "load", "on_time", "power", "secret", "state", "volts"]
-    assert regs["volts"]["address"] == 0x3100 and regs["state"]["address"] == 12800
+    assert regs["volts"]["address"] == 40 and regs["state"]["address"] == 0x50
     assert regs["power"]["width"] == 2 and regs["clock"]["width"] == 3
     assert regs["secret"]["logged"] is False and regs["volts"]["logged"] is True
     rejects = sorted((r["position"], r["reason"]) for r in cat.rejects.collect())
-    assert rejects == [(7, "bad_name"), (8, "repeated_name"), (9, "repeated_name")]
+    assert rejects == [(5, "bad_name"), (6, "repeated_name"), (8, "repeated_name")]
     fields = {(r["mask_text"], r["code"]): r["label"] for r in cat.status_fields.collect()}
-    assert fields[("000Ch", 2)] == "bulk" and ("0001h", 0) not in fields
+    assert fields[("0070h", 5)] == "full" and ("0002h", 0) not in fields
     defs = {r["mask_text"]: r["shift"] for r in cat.field_defs.collect()}
-    assert defs == {"000Ch": 2, "0001h": 0}
+    assert defs == {"0070h": 4, "0002h": 1}
 
 
 def test_assemble_torn_short_failed_and_repeated(spark):
     cat = catalog(spark)
     rows = [
-        # good poll; the first of two blocks covering 3100h wins
-        (1, "m1", 1000, [block("input", 0x3100, 4, 1000, words=[1303, 7, 34464, 1]),
-                         block("input", 0x3100, 1, 1001, words=[9]),
-                         block("holding", 0x9013, 3, 1000, words=[3842, 1809, 6147]),
-                         block("coil", 2, 1, 1000, bits=[True])]),
+        # good poll; the first of two blocks covering address 40 wins
+        (1, "m1", 1000, [block("input", 40, 3, 1000, words=[1303, 34464, 1]),
+                         block("input", 40, 1, 1001, words=[9]),
+                         block("holding", 0x1F0, 3, 1000, words=[3842, 1809, 6147]),
+                         block("coil", 7, 1, 1000, bits=[True])]),
         # the same poll again (an exact copy)
-        (1, "m1", 1000, [block("input", 0x3100, 4, 1000, words=[1303, 7, 34464, 1]),
-                         block("input", 0x3100, 1, 1001, words=[9]),
-                         block("holding", 0x9013, 3, 1000, words=[3842, 1809, 6147]),
-                         block("coil", 2, 1, 1000, bits=[True])]),
+        (1, "m1", 1000, [block("input", 40, 3, 1000, words=[1303, 34464, 1]),
+                         block("input", 40, 1, 1001, words=[9]),
+                         block("holding", 0x1F0, 3, 1000, words=[3842, 1809, 6147]),
+                         block("coil", 7, 1, 1000, bits=[True])]),
         # torn long, short clock answer, failed coil
-        (1, "m1", 2000, [block("input", 0x3100, 3, 2000, words=[1, 2, 3]),
-                         block("input", 0x3103, 1, 2005, words=[0]),
-                         block("holding", 0x9013, 3, 2000, words=[1, 2]),
-                         block("coil", 2, 1, 2000, error=True)]),
+        (1, "m1", 2000, [block("input", 40, 2, 2000, words=[1, 3]),
+                         block("input", 42, 1, 2005, words=[0]),
+                         block("holding", 0x1F0, 3, 2000, words=[1, 2]),
+                         block("coil", 7, 1, 2000, error=True)]),
         # only half of the long requested; unknown model ignored
-        (1, "m1", 3000, [block("input", 0x3102, 1, 3000, words=[5])]),
-        (2, "zz", 3000, [block("input", 0x3100, 1, 3000, words=[5])]),
+        (1, "m1", 3000, [block("input", 41, 1, 3000, words=[5])]),
+        (2, "zz", 3000, [block("input", 40, 1, 3000, words=[5])]),
     ]
     reads = {(r["poll_ms"], r["name"]): r for r in
              P.decode_readings(polls_df(spark, rows), cat.registers).collect()}
     assert len([k for k in reads if k[0] == 1000]) == 4
-    assert reads[(1000, "volts")]["value_num"] == 13.03
-    assert reads[(1000, "power")]["value_num"] == 1000.0
+    assert reads[(1000, "volts")]["value_num"] == 130.3
+    assert reads[(1000, "power")]["value_num"] == 50000.0
     assert reads[(1000, "clock")]["value_text"] == "2024-03-07T17:15:02"
     assert reads[(1000, "load")]["value_num"] == 1.0
     torn = reads[(2000, "power")]
@@ -109,12 +109,12 @@ def test_explode_polls_first_block_wins(spark):
 def test_current_state_never_read_and_last_error(spark):
     cat = catalog(spark)
     rows = [
-        (1, "m1", 1000, [block("input", 0x3100, 1, 1000, words=[100])]),
-        (1, "m1", 2000, [block("input", 0x3100, 1, 2000, error=True)]),
+        (1, "m1", 1000, [block("input", 40, 1, 1000, words=[100])]),
+        (1, "m1", 2000, [block("input", 40, 1, 2000, error=True)]),
         (1, "m1", 3000, []),
     ]
     st = {r["name"]: r for r in ST.current_state(polls_df(spark, rows), cat.registers).collect()}
-    assert st["volts"]["value_num"] == 1.0 and st["volts"]["read_ms"] == 1000 and st["volts"]["error"]
+    assert st["volts"]["value_num"] == 10.0 and st["volts"]["read_ms"] == 1000 and st["volts"]["error"]
     assert st["power"]["raw_hex"] == "" and st["power"]["value_num"] == 0.0 and st["power"]["error"]
     assert st["clock"]["value_text"] == "0" and st["clock"]["read_ms"] == 0
     assert st["volts"]["last_update_ms"] == 2000
