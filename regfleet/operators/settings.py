@@ -1,16 +1,20 @@
 """Settings traffic: write requests, command encoding, responses, and the
 reconciliation of settings profiles with what devices report.
 
-Everything per request happens inside the request's row with array
-functions (splitting a body, de-duplicating names), so the only shuffles are
+Everything per request happens inside the request's row, so the only shuffles are
 the joins to acks and to device state, all keyed by request or by
 (device, register).
 """
 
 from __future__ import annotations
 
+import json
+from urllib.parse import parse_qsl
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regfleet.operators.asof import first_after, last_at_or_before
 from regfleet.operators.util import small_broadcast
@@ -18,6 +22,7 @@ from regfleet.operators.util import small_broadcast
 JSON_TYPE = "application/json"
 FORM_TYPE = "application/x-www-form-urlencoded"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LAST_SECOND = 253_402_300_799  # the end of the year 9999
 FAILED = ("write_error", "read_error", "still_wrong")
 
 
@@ -25,27 +30,52 @@ def _ascii_trim(c: Column) -> Column:
     return F.regexp_replace(c, r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$", "")
 
 
-def _body_text(body: Column) -> Column:
-    return F.decode(body, "UTF-8")
+def _refuse(token: str):
+    raise ValueError(token)  # NaN and Infinity are no JSON
 
 
-# A flat JSON member: a quoted key, then a quoted string or a bare token.
-JSON_MEMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s]+)'
+def _json_members(body: bytes) -> dict | None:
+    """Members of a JSON object: strings as they are, numbers as written, other values None.
+    None if the body is not exactly one JSON object in UTF-8."""
+    try:
+        doc = json.loads(body.decode("utf-8"), parse_int=str, parse_float=str, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(doc, dict):
+        return None
+    return {k: v if isinstance(v, str) else None for k, v in doc.items()}
 
 
-def _json_entries(text: Column) -> Column:
-    """array<struct<key, value, raw>> of a JSON object body in body order (repeats kept):
-    ``t`` has the key and the decoded text, ``v`` the value as a variant (for its
-    type) and ``raw`` the value exactly as written; null if not an object."""
-    as_text = F.from_json(text, "map<string,string>")
-    as_var = F.from_json(text, "map<string,variant>")
-    raw = F.regexp_extract_all(text, F.lit(JSON_MEMBER), 2)
-    # the written text is used only when every member was matched in order
-    raw = F.when(F.size(raw) == F.size(as_text), raw)
-    return F.when(
-        as_text.isNotNull(),
-        F.arrays_zip(F.map_entries(as_text).alias("t"), F.map_values(as_var).alias("v"), raw.alias("raw")),
-    )
+def _form_members(body: bytes) -> dict:
+    """Pairs of a form body. Malformed % escapes stay as written, bytes that are no UTF-8 go."""
+    return dict(parse_qsl(body.decode("utf-8", "ignore"), errors="ignore"))
+
+
+MEMBERS = T.ArrayType(T.StructType().add("name", "string").add("value", "string"))
+
+
+def _storable(text: str | None) -> str | None:
+    """JSON can escape half a surrogate pair, which no UTF-8 column can hold: it becomes '?'."""
+    return None if text is None else text.encode("utf-8", "replace").decode("utf-8")
+
+
+@F.pandas_udf(MEMBERS)
+def _body_members(body: pd.Series, content_type: pd.Series) -> pd.Series:
+    """(name, value) pairs of each /write body; null if it has another type or does not parse.
+
+    Spark's own JSON reader accepts more than JSON and prints numbers anew, so
+    the bodies are read here. A dict keeps a repeated name where it came first,
+    with its last value.
+    """
+    readers = {JSON_TYPE: _json_members, FORM_TYPE: _form_members}
+
+    def members(b, kind):
+        found = readers[kind](bytes(b)) if kind in readers and b is not None else None
+        if found is None:
+            return None
+        return [{"name": _storable(k), "value": _storable(v)} for k, v in found.items()]
+
+    return pd.Series([members(b, kind) for b, kind in zip(body, content_type)], dtype=object)
 
 
 def request_rejects(requests: DataFrame, device_models: DataFrame, registers: DataFrame) -> DataFrame:
@@ -58,14 +88,10 @@ def request_rejects(requests: DataFrame, device_models: DataFrame, registers: Da
         (r["model"] == regs["model"]) & (target == regs["_reg"]),
         "left",
     ).drop(regs["model"]).drop("_reg")
-    text = _body_text(F.col("body"))
     is_write = F.col("path") == "/write"
-    good_type = F.coalesce(F.col("content_type").isin(JSON_TYPE, FORM_TYPE), F.lit(False))
-    bad_json = (F.col("content_type") == JSON_TYPE) & F.from_json(text, "map<string,string>").isNull()
     code = (
         F.when(~F.col("can_write"), F.lit(501))
-        .when(is_write & ~good_type, F.lit(400))
-        .when(is_write & bad_json, F.lit(400))
+        .when(is_write & _body_members("body", "content_type").isNull(), F.lit(400))
         .when(~is_write & F.col("_known").isNull(), F.lit(404))
     )
     return known.select("request_id", "device_id", code.alias("code")).filter(F.col("code").isNotNull())
@@ -76,46 +102,12 @@ def explode_requests(accepted: DataFrame) -> DataFrame:
 
     A repeated name keeps the position of its first occurrence and the value of its last.
     """
-    text = _body_text(F.col("body"))
-    def json_value(e):
-        kind = F.schema_of_variant(e["v"])
-        number = kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-        return (
-            F.when(kind == "STRING", e["t"]["value"])
-            .when(number, F.coalesce(e["raw"], e["t"]["value"]))
-        )
-
-    json_pairs = F.transform(
-        _json_entries(text),
-        lambda e: F.struct(e["t"]["key"].alias("k"), json_value(e).alias("v")),
-    )
-    form_pairs = F.transform(
-        F.filter(F.split(text, "&"), lambda p: F.instr(p, "=") > 0),
-        lambda p: F.struct(
-            F.try_url_decode(F.substring_index(p, "=", 1)).alias("k"),
-            F.try_url_decode(F.regexp_extract(p, "^[^=]*=(.*)$", 1)).alias("v"),
-        ),
-    )
-    form_pairs = F.filter(form_pairs, lambda p: F.coalesce(F.length(p["v"]), F.lit(0)) > 0)
-    single = F.array(F.struct(
-        F.expr("substring(path, 2)").alias("k"),
-        _ascii_trim(F.regexp_replace(F.decode(F.col("body"), "ISO-8859-1"), r"[^\x00-\x7F]", "")).alias("v"),
+    one_setting = F.array(F.struct(
+        F.expr("substring(path, 2)").alias("name"),
+        _ascii_trim(F.regexp_replace(F.decode(F.col("body"), "ISO-8859-1"), r"[^\x00-\x7F]", "")).alias("value"),
     ))
-    pairs = (
-        F.when((F.col("path") == "/write") & (F.col("content_type") == JSON_TYPE), json_pairs)
-        .when((F.col("path") == "/write") & (F.col("content_type") == FORM_TYPE), form_pairs)
-        .when(F.col("path") != "/write", single)
-    )
-    with_pairs = accepted.select("request_id", "device_id", "request_ms", pairs.alias("_p"))
-    names = F.array_distinct(F.transform("_p", lambda p: p["k"]))
-    commands = F.transform(
-        names,
-        lambda n: F.struct(
-            n.alias("name"),
-            F.element_at(F.filter("_p", lambda p: p["k"].eqNullSafe(n)), -1)["v"].alias("value"),
-        ),
-    )
-    return with_pairs.select(
+    commands = F.when(F.col("path") == "/write", _body_members("body", "content_type")).otherwise(one_setting)
+    return accepted.select(
         "request_id", "device_id", "request_ms", F.posexplode(commands).alias("_pos", "_c")
     ).select(
         "request_id", (F.col("_pos") + 1).cast("int").alias("seq"), "device_id", "request_ms",
@@ -123,49 +115,59 @@ def explode_requests(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _encode_columns(value: Column, dtype: Column, scale: Column, request_ms: Column):
-    """(raw array<int>, ok boolean) for one value of one register layout."""
-    v = _ascii_trim(value)
-    is_num = v.rlike(NUMBER_PATTERN)
-    num = F.when(is_num, v.try_cast("double"))
-    q = num / scale
-    short_word = F.greatest(F.least(F.rint(q), F.lit(32767.0)), F.lit(-32768.0)).cast("int").bitwiseAND(65535)
-    trunc = F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q))
-    long_fits = q.isNotNull() & (trunc >= -2147483648) & (trunc <= 2147483647)
-    lval = trunc.cast("long")
-    long_words = F.array(lval.bitwiseAND(65535).cast("int"), F.shiftright(lval, 16).bitwiseAND(65535).cast("int"))
-
-    hm = F.regexp_extract(v, r"^([0-9]+):([0-9]+)$", 0)
-    h1 = F.regexp_extract(v, r"^([0-9]+):([0-9]+)$", 1).try_cast("int")
-    m1 = F.regexp_extract(v, r"^([0-9]+):([0-9]+)$", 2).try_cast("int")
-    hm_ok = (hm != "") & h1.between(0, 23) & m1.between(0, 59)
-    smh = F.regexp_extract(v, r"^([0-9]+):([0-9]+):([0-9]+)$", 0)
-    h2 = F.regexp_extract(v, r"^([0-9]+):([0-9]+):([0-9]+)$", 1).try_cast("int")
-    m2 = F.regexp_extract(v, r"^([0-9]+):([0-9]+):([0-9]+)$", 2).try_cast("int")
-    s2 = F.regexp_extract(v, r"^([0-9]+):([0-9]+):([0-9]+)$", 3).try_cast("int")
-    smh_ok = (smh != "") & h2.between(0, 23) & m2.between(0, 59) & s2.between(0, 59)
-
-    ts = (
-        F.when(v == "now", F.timestamp_seconds(F.floor(request_ms / F.lit(1000))))
-        .when(v.rlike(r"^[0-9]+$"), F.timestamp_seconds(v.try_cast("long")))
-        .otherwise(F.try_to_timestamp(v, F.lit("y-M-d'T'H:m:s")))
+def _parse_values(commands: DataFrame, time_col: str) -> DataFrame:
+    """Add what a value text can mean: ``_num`` (a finite number), ``_parts`` (the whole
+    numbers of a 'H:M' or 'H:M:S' text) and ``_ts`` (a moment).
+
+    Kept as columns of their own, so that the encoding uses each without
+    computing it again and the generated code stays small.
+    """
+    v = F.col("_text")
+    num = F.when(v.rlike(NUMBER_PATTERN), v.try_cast("double"))
+    seconds = F.when(v == "now", F.floor(F.col(time_col) / F.lit(1000))).when(
+        v.rlike("^[0-9]+$"), v.try_cast("long"))
+    parts = F.when(v.rlike("^[0-9]+(:[0-9]+){1,2}$"), F.split(v, ":"))
+    return (
+        commands.withColumn("_text", _ascii_trim(F.col("value")))
+        .withColumns({
+            "_num": F.when(F.abs(num) < float("inf"), num),
+            "_parts": F.transform(parts, lambda p: p.try_cast("int")),
+            "_seconds": F.when(seconds.between(0, LAST_SECOND), seconds),
+        })
+        .withColumn("_ts", F.coalesce(F.timestamp_seconds("_seconds"),
+                                      F.try_to_timestamp(v, F.lit("y-M-d'T'H:m:s"))))
+        .withColumn("_scaled", F.try_divide("_num", "scale"))
     )
-    yr = F.year(ts) - 2000
+
+
+def _encoded_words() -> Column:
+    """The words (array<int>) of a parsed value in its register's layout, null if it has none."""
+    q = F.col("_scaled")
+    short = F.greatest(F.least(F.rint(q), F.lit(32767.0)), F.lit(-32768.0)).cast("int").bitwiseAND(65535)
+    whole = F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q))
+    long_words = F.array(whole.bitwiseAND(65535).cast("int"), F.shiftright(whole, 16).bitwiseAND(65535).cast("int"))
+
+    def part(i):
+        return F.get("_parts", F.lit(i))
+
+    hour_minute = part(0).between(0, 23) & part(1).between(0, 59)
+    ts = F.col("_ts")
+    year = F.year(ts) - 2000
     clock = F.array(
         (F.minute(ts) * 256 + F.second(ts)).cast("int"),
         (F.dayofmonth(ts) * 256 + F.hour(ts)).cast("int"),
-        (yr * 256 + F.month(ts)).cast("int"),
+        (year * 256 + F.month(ts)).cast("int"),
     )
-    clock_ok = ts.isNotNull() & yr.between(0, 255)
-
-    raw = (
-        F.when(dtype == "short", F.when(num.isNotNull() & ~F.isnan(num), F.array(short_word)))
-        .when(dtype == "long", F.when(long_fits & ~F.isnan(num), long_words))
-        .when(dtype == "delay_hm", F.when(hm_ok, F.array((h1 * 256 + m1).cast("int"))))
-        .when(dtype == "delay_smh", F.when(smh_ok, F.array(s2, m2, h2)))
-        .when(dtype == "date_sm_hd_MY", F.when(clock_ok, clock))
+    dtype = F.col("dtype")
+    return (
+        F.when(dtype == "short", F.when(q.isNotNull(), F.array(short)))
+        .when(dtype == "long", F.when(whole.between(-2147483648, 2147483647), long_words))
+        .when(dtype == "delay_hm", F.when((F.size("_parts") == 2) & hour_minute,
+                                          F.array((part(0) * 256 + part(1)).cast("int"))))
+        .when(dtype == "delay_smh", F.when((F.size("_parts") == 3) & hour_minute & part(2).between(0, 59),
+                                           F.array(part(2), part(1), part(0))))
+        .when(dtype == "date_sm_hd_MY", F.when(year.between(0, 255), clock))
     )
-    return raw
 
 
 def encode_commands(commands: DataFrame, registers: DataFrame, model_col: str = "model",
@@ -181,7 +183,8 @@ def encode_commands(commands: DataFrame, registers: DataFrame, model_col: str =
         "registers",
     )
     j = commands.join(regs, (F.col(model_col) == F.col("_m")) & (F.col("name") == F.col("_n")), "left")
-    raw = _encode_columns(F.col("value"), F.col("dtype"), F.col("scale"), F.col(time_col))
+    j = _parse_values(j, time_col).withColumn("_words", _encoded_words())
+    raw = F.col("_words")
     error = (
         F.when(F.col("_n").isNull(), F.lit("unknown register"))
         .when(F.col("kind").isin("input", "discrete"), F.lit("read-only register"))
@@ -198,7 +201,8 @@ def encode_commands(commands: DataFrame, registers: DataFrame, model_col: str =
         "address": F.when(ok, F.col("address")),
         "raw": F.when(ok, raw),
         "error_msg": error,
-    }).drop("_m", "_n", "kind", "width", "dtype", "scale")
+    }).drop("_m", "_n", "kind", "width", "dtype", "scale", "_text", "_num", "_parts", "_seconds", "_ts",
+            "_scaled", "_words")
 
 
 def latest_acks(acks: DataFrame) -> DataFrame:
@@ -283,7 +287,7 @@ def settings_drift(steps: DataFrame, polls_models: DataFrame, good_readings: Dat
         compare_to.isNull() | ~F.col("raw").eqNullSafe(compare_to),
     )
     return enc.select(
-        "run_id", "device_id", "profile", "step", "name", "value", "raw",
+        "run_id", "device_id", "profile", "step", "name", "value", "function", "raw",
         drifted.alias("drifted"), "error_msg", "started_ms",
     )
 
@@ -326,7 +330,7 @@ def sync_run_results(sync_runs: DataFrame, profiles: DataFrame, verified: DataFr
         .cast("int").alias("n_written"),
         F.min(F.when(F.col("outcome").isin(*FAILED), F.struct("step", "outcome"))).alias("_f"),
     )
-    r = sync_runs.join(F.broadcast(known), "profile", "left").join(per_run, "run_id", "left")
+    r = sync_runs.join(small_broadcast(known, "profiles"), "profile", "left").join(per_run, "run_id", "left")
     unknown = F.col("_known").isNull()
     return r.select(
         "run_id", "device_id", "profile",
@@ -358,9 +362,9 @@ def profile_compliance(assignments: DataFrame, profiles: DataFrame, state: DataF
         profiles.filter(_ascii_trim(F.col("value")) != "now")
         .groupBy("profile", "name").agg(F.max_by("value", "step").alias("value"))
     )
-    dev = assignments.join(F.broadcast(profiles.select("profile").distinct()), "profile", "left_semi")
+    dev = assignments.join(small_broadcast(profiles.select("profile").distinct(), "profiles"), "profile", "left_semi")
     dev = dev.join(state.select("device_id", "model").distinct(), "device_id")
-    desired = dev.join(F.broadcast(final), "profile").withColumn("request_ms", F.lit(0).cast("long"))
+    desired = dev.join(small_broadcast(final, "settings"), "profile").withColumn("request_ms", F.lit(0).cast("long"))
     enc = encode_commands(desired, registers, model_col="model", time_col="request_ms")
     rep = state.select("device_id", "name", F.col("raw").alias("_reported"))
     out = enc.join(rep, ["device_id", "name"], "left")

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from regfleet.operators import settings as S
+from regfleet.operators.settings import FORM_TYPE, JSON_TYPE
 from regfleet.sources import schemas
 from tests.test_polls import catalog
 
@@ -74,3 +75,55 @@ def test_outcomes_use_latest_ack(spark):
     assert json.loads(out[1]["results"]) == {"on_time": "timeout", "volts": "read-only register"}
     assert (out[1]["status"], out[1]["n_commands"], out[1]["n_failed"]) == (500, 2, 2)
     assert json.loads(out[3]["results"]) == {"on_time": "write failed"}
+
+
+# Bodies made up for the test: each is odd in one way, and no other value may suffer from it.
+ODD_BODIES = [
+    (1, JSON_TYPE, b'{"a": 1.50, "b": {"c": 1, "d": 2}, "e": [1], "f": true, "g": null, "h": "x"}',
+     [("a", "1.50"), ("b", None), ("e", None), ("f", None), ("g", None), ("h", "x")]),
+    (2, JSON_TYPE, b'{"a": "\xff"}', None),
+    (3, JSON_TYPE, b"{'a': 1}", None),
+    (4, JSON_TYPE, b'{"a": 1} {"b": 2}', None),
+    (5, JSON_TYPE, b"[1, 2]", None),
+    (6, JSON_TYPE, b'{"a": NaN}', None),
+    (7, JSON_TYPE, b'{"a": "\\ud800", "b": 1e400}', [("a", "?"), ("b", "1e400")]),
+    (8, JSON_TYPE, b"[" * 100_000, None),
+    (9, JSON_TYPE, b"{}", []),
+    (10, FORM_TYPE, b"%zz=1&a=5%&b=\xff7&=3&c+d=1+2", [("%zz", "1"), ("a", "5%"), ("b", "7"), ("", "3"), ("c d", "1 2")]),
+    (11, FORM_TYPE, b"", []),
+]
+
+
+def test_odd_bodies(spark):
+    reqs = _requests(spark, [(i, 7, 1000, "/write", kind, body, True) for i, kind, body, _ in ODD_BODIES])
+    cat = catalog(spark)
+    refused = {r["request_id"] for r in S.request_rejects(reqs, _models(spark), cat.registers).collect()}
+    assert refused == {i for i, _, _, pairs in ODD_BODIES if pairs is None}
+    got = {}
+    for r in S.explode_requests(reqs).orderBy("request_id", "seq").collect():
+        got.setdefault(r["request_id"], []).append((r["name"], r["value"]))
+    assert got == {i: pairs for i, _, _, pairs in ODD_BODIES if pairs}
+
+
+def test_encoding_refuses_what_does_not_fit(spark):
+    layouts = {"short": 1, "long": 2, "delay_hm": 1, "delay_smh": 3, "date_sm_hd_MY": 3}
+    registers = spark.createDataFrame(
+        [("m1", d, "holding", 10, w, d, 0.01 if d == "long" else 1.0) for d, w in layouts.items()],
+        "model string, name string, kind string, address int, width int, dtype string, scale double")
+    cases = [
+        ("short", "1e400", None), ("short", "2.5", [2]), ("short", "-99999", [32768]), ("short", "nan", None),
+        ("long", "0.29", [28, 0]), ("long", "1e300", None), ("long", "-0.01", [65535, 65535]),
+        ("delay_hm", "7:5", [7 * 256 + 5]), ("delay_hm", "7:5:1", None), ("delay_hm", "24:0", None),
+        ("delay_smh", "23:59:58", [58, 59, 23]), ("delay_smh", "99999999999:0:0", None),
+        ("date_sm_hd_MY", "999999999999999999", None), ("date_sm_hd_MY", "9" * 40, None),
+        ("date_sm_hd_MY", "2024-3-7T17:15:2", [15 * 256 + 2, 7 * 256 + 17, 24 * 256 + 3]),
+        ("date_sm_hd_MY", "1709831702", [15 * 256 + 2, 7 * 256 + 17, 24 * 256 + 3]),
+        ("date_sm_hd_MY", "now", [15 * 256 + 2, 7 * 256 + 17, 24 * 256 + 3]),
+        ("short", None, None),
+    ]
+    commands = spark.createDataFrame(
+        [(i, "m1", name, value, 1709831702999) for i, (name, value, _) in enumerate(cases)],
+        "i int, model string, name string, value string, request_ms long")
+    for r in S.encode_commands(commands, registers).collect():
+        assert r["raw"] == cases[r["i"]][2], cases[r["i"]]
+        assert r["error_msg"] == (None if r["raw"] else "bad value")
