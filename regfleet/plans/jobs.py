@@ -20,6 +20,7 @@ from regfleet.operators import history as H
 from regfleet.operators import polls as P
 from regfleet.operators import settings as S
 from regfleet.operators import state as ST
+from regfleet.operators.util import small_broadcast
 from regfleet.sources.catalog import Catalog
 
 DAY = "date"
@@ -124,7 +125,7 @@ def _state_parts(polls: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFra
 def _assemble_state(per_reg: DataFrame, model: DataFrame, upd: DataFrame, catalog: Catalog) -> DataFrame:
     regs = catalog.registers.select("model", "name", "dtype")
     grid = model.select("device_id", F.col("m.model").alias("model"), F.col("m.poll_ms").alias("model_poll_ms")) \
-        .join(F.broadcast(regs), "model")
+        .join(small_broadcast(regs, "registers"), "model")
     s = grid.join(per_reg, ["device_id", "name"], "left").join(upd, "device_id", "left")
     has = F.col("good").isNotNull()
     return s.select(
@@ -145,21 +146,21 @@ def write_state(spark: SparkSession, polls: DataFrame, catalog: Catalog, target:
     """Write the state table (with the poll times that make later merges exact)."""
     per_reg, model, upd = _state_parts(polls, catalog)
     _assemble_state(per_reg, model, upd, catalog).write.mode("overwrite").parquet(os.path.join(target, "v0"))
-    _set_version(spark, target, "v0")
 
 
-def _set_version(spark: SparkSession, target: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(target, "_current")
-    )
-
+def current_version(spark: SparkSession, target: str) -> int | None:
+    """The newest state version that was written to its end, or None.
 
-def current_version(spark: SparkSession, target: str) -> str:
-    return spark.read.text(os.path.join(target, "_current")).first()["value"]
+    Spark puts the file _SUCCESS into a folder when all of it is there, so a
+    stop at any moment leaves the version before it in place.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "v*", "_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max((int(f.getPath().getParent().getName()[1:]) for f in found or []), default=None)
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, current_version(spark, target)))
+    return spark.read.parquet(os.path.join(target, f"v{current_version(spark, target)}"))
 
 
 def merge_state(spark: SparkSession, polls: DataFrame, catalog: Catalog, target: str) -> DataFrame:
@@ -168,7 +169,7 @@ def merge_state(spark: SparkSession, polls: DataFrame, catalog: Catalog, target:
     Each part (latest good reading, latest reading, model, last answer) is
     kept if its poll time is newer than the stored one, so merging the same
     polls twice, or late polls, never replaces newer data. The merged table
-    is written as a new version and then made current.
+    is written as a new version, current once it is complete.
     """
     old = read_state(spark, target)
     per_reg, model, upd = _state_parts(polls, catalog)
@@ -199,10 +200,8 @@ def merge_state(spark: SparkSession, polls: DataFrame, catalog: Catalog, target:
     u = old_model.select("device_id", "last_update_ms").unionByName(upd).groupBy("device_id").agg(
         F.max("last_update_ms").alias("last_update_ms")
     )
-    version = current_version(spark, target)
-    nxt = f"v{int(version[1:]) + 1}"
+    nxt = f"v{current_version(spark, target) + 1}"
     _assemble_state(merged_reg, m, u, catalog).write.mode("overwrite").parquet(os.path.join(target, nxt))
-    _set_version(spark, target, nxt)
     return read_state(spark, target)
 
 
