@@ -55,6 +55,55 @@ def address_ranges(regs: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("n").cast("int").alias("n"))
 
 
+WHOLE_RANGE = 2**31 - 1
+
+
+def read_requests(regs: DataFrame, limits: DataFrame) -> DataFrame:
+    """The read requests that fetch the given registers, in sending order per device.
+
+    Addresses in a row form a range, which is split from its start into requests
+    of at most the device's ``max_count`` addresses (null, below 1 or no row: no
+    limit), never within a register's words; a wider register gets a request of
+    its own. Registers flagged ``read_alone``, coils and discrete inputs are
+    requested address by address.
+    """
+    key = ["device_id", "kind"]
+    addresses = regs.select(
+        *key, (F.col("read_alone") | F.col("kind").isin("coil", "discrete")).alias("alone"),
+        F.posexplode(F.sequence(F.col("address"), F.col("address") + F.col("width") - 1)).alias("word", "addr"),
+    ).groupBy(*key, "addr").agg(F.max("alone").alias("alone"), F.max(F.col("word") > 0).alias("inside"))
+    w = Window.partitionBy(*key).orderBy("addr")
+    apart = (
+        F.coalesce(F.col("addr") - F.lag("addr").over(w) > 1, F.lit(True))
+        | F.col("alone") | F.coalesce(F.lag("alone").over(w), F.lit(False))
+    )
+    runs = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = (
+        addresses.withColumn("apart", apart)
+        .withColumns({"range": F.sum(F.col("apart").cast("int")).over(runs),
+                      "piece": F.sum((F.col("apart") | ~F.col("inside")).cast("int")).over(runs)})
+        .groupBy(*key, "range", "piece").agg(F.min("addr").alias("start"), F.max("addr").alias("end"))
+        .groupBy(*key, "range").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("pieces"))
+    )
+    most = F.when(F.col("max_count") >= 1, F.col("max_count"))
+    limited = pieces.join(limits.select("device_id", most.alias("most")), "device_id", "left") \
+        .withColumn("most", F.coalesce("most", F.lit(WHOLE_RANGE)))
+
+    def add(requests, piece):
+        last = F.try_element_at(requests, F.lit(-1))
+        fits = piece["end"] - last["start"] < F.col("most")
+        longer = F.struct(last["start"].alias("start"), piece["end"].alias("end"))
+        return F.when(fits, F.concat(F.slice(requests, 1, F.size(requests) - 1), F.array(longer))) \
+            .otherwise(F.concat(requests, F.array(piece)))
+
+    requests = F.aggregate(F.slice("pieces", 2, F.size("pieces")), F.slice("pieces", 1, 1), add)
+    turn = F.array_position(F.array(*map(F.lit, ("input", "holding", "discrete", "coil"))), F.col("kind"))
+    out = limited.select(*key, F.inline(requests))
+    order = Window.partitionBy("device_id").orderBy(turn, "start")
+    return out.select("device_id", F.row_number().over(order).alias("seq"), "kind", "start", "end",
+                      (F.col("end") - F.col("start") + 1).alias("n"))
+
+
 # ---- day-split forms for long per-key histories ------------------------------
 
 DAY_MS = 86_400_000

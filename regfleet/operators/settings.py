@@ -170,6 +170,15 @@ def _encoded_words() -> Column:
     )
 
 
+def write_function(kind: Column, width: Column) -> Column:
+    """The device call that writes a register."""
+    return (
+        F.when(kind == "coil", F.lit("write_coil"))
+        .when(width == 1, F.lit("write_register"))
+        .otherwise(F.lit("write_registers"))
+    )
+
+
 def encode_commands(commands: DataFrame, registers: DataFrame, model_col: str = "model",
                     time_col: str = "request_ms") -> DataFrame:
     """Validate each (name, value) against the device model's catalog and encode its words.
@@ -190,14 +199,9 @@ def encode_commands(commands: DataFrame, registers: DataFrame, model_col: str =
         .when(F.col("kind").isin("input", "discrete"), F.lit("read-only register"))
         .when(raw.isNull(), F.lit("bad value"))
     )
-    function = (
-        F.when(F.col("kind") == "coil", F.lit("write_coil"))
-        .when(F.col("width") == 1, F.lit("write_register"))
-        .otherwise(F.lit("write_registers"))
-    )
     ok = error.isNull()
     return j.withColumns({
-        "function": F.when(ok, function),
+        "function": F.when(ok, write_function(F.col("kind"), F.col("width"))),
         "address": F.when(ok, F.col("address")),
         "raw": F.when(ok, raw),
         "error_msg": error,
@@ -245,6 +249,53 @@ def responses(rejects: DataFrame, outcomes: DataFrame) -> DataFrame:
     return outcomes.unionByName(refused)
 
 
+def write_history(commands: DataFrame, steps: DataFrame, acks: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every write sent to a device, by request or by profile step, with its ack and read-back.
+
+    ``commands`` are encoded requests, ``steps`` the audited profile steps with their
+    words. The read-back is the register's first reading after the ack, by poll.
+    """
+    cols = ["device_id", "name", "function", "raw"]
+    writes = commands.filter(F.col("error_msg").isNull()).select(
+        F.lit("request").alias("source"), "request_id", "seq", F.col("request_ms").alias("write_ms"), *cols,
+    ).unionByName(steps.filter(F.col("raw").isNotNull() & ~F.col("outcome").isin("in_sync", "skipped")).select(
+        F.lit("profile").alias("source"), F.col("run_id").alias("request_id"), F.col("step").alias("seq"),
+        F.col("started_ms").alias("write_ms"), *cols))
+    key = ["source", "request_id", "seq"]
+    acked = writes.join(latest_acks(acks), ["request_id", "seq"], "left")
+    facts = readings.select("device_id", "name", "poll_ms", "read_ms", F.struct("read_ms", "error", "raw").alias("rd"))
+    back = first_after(facts, acked.filter(F.col("ack_ms").isNotNull()).select(*key, "device_id", "name", "ack_ms"),
+                       ["device_id", "name"], "read_ms", "poll_ms", "ack_ms", "rd", key).select(*key, "rd")
+    read_raw = F.when(~F.col("rd.error"), F.col("rd.raw"))
+    expected = F.when(F.col("function") == "write_coil", F.array((F.col("raw")[0] != 0).cast("int"))) \
+        .otherwise(F.col("raw"))
+    in_time = Window.partitionBy("device_id", "name").orderBy("write_ms", "request_id", "seq")
+    return acked.join(back, key, "left").select(
+        *key, "device_id", "name", F.row_number().over(in_time).cast("long").alias("nth"), "write_ms", "raw",
+        "ack_ms", F.col("is_error").alias("ack_error"), F.col("message").alias("ack_message"),
+        F.col("rd.read_ms").alias("read_ms"), read_raw.alias("read_raw"), (read_raw == expected).alias("applied"),
+    )
+
+
+def restore_settings(then: DataFrame, now: DataFrame, registers: DataFrame) -> DataFrame:
+    """The writes that bring back each setting's last good words of the state ``then``
+    where the state ``now`` has other ones. Devices of another model since are left out."""
+    old = then.filter(F.col("raw").isNotNull()).select("device_id", "model", "name", F.col("raw").alias("_then"))
+    settings = small_broadcast(settings_registers(registers).select("model", "name"), "settings")
+    return (
+        now.join(settings, ["model", "name"], "left_semi").join(old, ["device_id", "model", "name"])
+        .filter(~F.col("_then").eqNullSafe(F.col("raw")))
+        .select("device_id", "name", write_function(F.col("kind"), F.col("width")).alias("function"), "address",
+                F.col("_then").alias("raw"), F.col("raw").alias("current_raw"))
+    )
+
+
+def settings_registers(registers: DataFrame) -> DataFrame:
+    """Registers that hold a setting: writable, readable, and not a clock."""
+    return registers.filter(F.col("kind").isin("holding", "coil") & ~F.col("write_only")
+                            & (F.col("dtype") != "date_sm_hd_MY"))
+
+
 # ---- profiles -------------------------------------------------------------
 
 def run_steps(sync_runs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -63,44 +63,69 @@ def stored_keys(spark: SparkSession, locations: list) -> DataFrame | None:
         if isinstance(loc, DataFrame):
             k = loc.select("device_id", "t")
         elif _exists(spark, loc):
-            k = spark.read.parquet(loc).select("device_id", "t")
+            k = spark.read.schema("device_id long, t long").parquet(loc)
         else:
             continue
         keys = k if keys is None else keys.unionByName(k)
     return keys
 
 
+def read_history(spark: SparkSession, target: str) -> DataFrame:
+    """A stored history table with all columns that any of its files has."""
+    return spark.read.option("mergeSchema", "true").parquet(target)
+
+
+def column_types(spark: SparkSession, catalog: Catalog, dbtable: str, target: str) -> dict[str, str]:
+    """Type of each value column to store: as the table has it, else whole numbers for
+    registers of scale 1, texts for clocks and timers, and doubles for the rest."""
+    held = dict(read_history(spark, target).dtypes) if _exists(spark, target) else {}
+    regs = ST.table_registers(catalog.registers, dbtable).groupBy("name").agg(
+        F.max(F.col("scale") != 1).alias("scaled"), F.max(F.col("width") > 1).alias("wide"))
+    kinds = {r["name"]: r for r in regs.collect()}  # one row per register name of the catalog
+
+    def new_type(name, dtype):
+        if dtype in codec.TEXT_LAYOUTS:
+            return "string"
+        if kinds[name]["scaled"]:
+            return "double"
+        return "bigint" if kinds[name]["wide"] else "int"
+
+    return {name: held.get(name, new_type(name, dtype)) for name, dtype in H.history_columns(catalog, dbtable)}
+
+
 def log_history(spark: SparkSession, polls: DataFrame, catalog: Catalog, dbtable: str,
                 interval_ms: int | None, stored: list, target: str, staging: str) -> DataFrame:
     """Append a history table's new wide rows to ``target`` (created if missing).
 
-    ``stored`` lists what is already stored (tables or paths); the target is
+    ``stored`` lists what is stored elsewhere (tables or paths); the target is
     always included, so a rerun appends nothing. New rows are first written
     to ``staging`` (with poll_ms), then appended without poll_ms, partitioned
-    by the UTC date of t. Returns the appended rows with poll_ms.
+    by the UTC date of t. Columns that the target has keep their types, the
+    others are added to it. Returns the appended rows with poll_ms.
     """
     snaps = H.wide_snapshots(polls, catalog, dbtable, interval_ms)
-    keys = stored_keys(spark, [*stored, target])
-    new = H.new_history_rows(snaps, keys)
+    new = H.new_history_rows(snaps, stored_keys(spark, [*stored, target]))
     new.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.drop("poll_ms").withColumn(DAY, _utc_date("t"))
-     .write.mode("append").partitionBy(DAY).parquet(target))
+    types = column_types(spark, catalog, dbtable, target)
+    (staged.select("t", "device_id", *[F.col(c).cast(kind).alias(c) for c, kind in types.items()])
+     .withColumn(DAY, _utc_date("t")).write.mode("append").partitionBy(DAY).parquet(target))
     return staged
 
 
 def backfill_history_day(spark: SparkSession, polls: DataFrame, catalog: Catalog, dbtable: str,
                          interval_ms: int | None, stored: list, day: str, target: str) -> DataFrame:
-    """Rebuild one UTC day of a history table and overwrite only that day's partition.
+    """Rebuild one UTC day of a history table and replace only that day's partition,
+    also when the day has no rows left.
 
     Cursors come from the whole archive before the day, so the rows equal
     those of a full run. Returns the day's rows with poll_ms.
     """
     snaps = H.wide_snapshots(polls, catalog, dbtable, interval_ms)
-    keys = stored_keys(spark, stored)
-    rows = H.new_history_rows(snaps, keys).withColumn(DAY, _utc_date("t")).filter(F.col(DAY) == F.lit(day).cast("date"))
-    _write_partitions(rows, target)
-    return spark.read.parquet(target).filter(F.col(DAY) == F.lit(day).cast("date")).drop(DAY)
+    rows = H.new_history_rows(snaps, stored_keys(spark, stored)).filter(_utc_date("t") == F.lit(day).cast("date"))
+    partition = os.path.join(target, f"{DAY}={day}")
+    rows.write.mode("overwrite").parquet(partition)
+    return spark.read.schema(rows.schema).parquet(partition)
 
 
 # ---- device state upsert --------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regfleet.operators import changes as C
+from regfleet.operators import energy as E
 from regfleet.operators import history as H
 from regfleet.operators import messages as M
 from regfleet.operators import polls as P
@@ -225,6 +226,21 @@ def stale_address_ranges(spark: SparkSession, folder: str, as_of_ms: int = 17727
     return R.address_ranges(stale, ["device_id", "kind"])
 
 
+def refresh_read_plan(spark: SparkSession, folder: str, as_of_ms: int = 1772755200000) -> DataFrame:
+    """The read requests that refresh every stale register of each device."""
+    inp = Inputs(spark, folder)
+    readable = inp.registers.filter(~F.col("write_only")).select("model", "name")
+    st = ST.state_as_of(inp.polls, inp.registers, as_of_ms).join(
+        small_broadcast(readable, "registers"), ["model", "name"], "left_semi")
+    return R.read_requests(ST.stale_registers(st, inp.table("acks"), as_of_ms), inp.table("device_limits"))
+
+
+def daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    counters = inp.registers.filter(F.col("name").isin(*E.COUNTERS))
+    return E.daily_energy(P.readings_table(inp.polls, counters))
+
+
 def state_documents(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     st = ST.current_state(inp.polls, inp.registers)
@@ -331,6 +347,17 @@ def log_history_all_tables(spark: SparkSession, folder: str, interval_ms: int =
     return out
 
 
+def append_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored stats history, continued by the logger in a new copy; returns the whole table."""
+    inp = Inputs(spark, folder)
+    run = fresh_path(spark, "append-history")
+    target = os.path.join(run, "stats")
+    inp.table("hist_stats").withColumn(J.DAY, F.to_date(F.timestamp_millis("t"))) \
+        .write.partitionBy(J.DAY).parquet(target)
+    J.log_history(spark, inp.polls, inp.catalog, "stats", DAY_MS, [], target, os.path.join(run, "_staging"))
+    return J.read_history(spark, target).drop(J.DAY)
+
+
 def backfill_history_day(spark: SparkSession, folder: str, day: str = "2026-03-05") -> DataFrame:
     inp = Inputs(spark, folder)
     target = os.path.join(fresh_path(spark, "backfill"), "stats")
@@ -345,6 +372,12 @@ def status_latest(spark: SparkSession, folder: str, model: str = STATUS_MODEL) -
     return SS.status_latest(inp.table("hist_stats"), inp.catalog.fields_of(model))
 
 
+def status_history(spark: SparkSession, folder: str, model: str = STATUS_MODEL, n: int = 500) -> DataFrame:
+    """Dashboard of the newest stored rows: what each status field said at the time."""
+    inp = Inputs(spark, folder)
+    return SS.status_history(inp.table("hist_stats"), inp.catalog.fields_of(model), n)
+
+
 def fleet_status_counts(spark: SparkSession, folder: str, model: str = STATUS_MODEL) -> DataFrame:
     return SS.fleet_status_counts(status_latest(spark, folder, model))
 
@@ -458,6 +491,26 @@ def sync_run_results(spark: SparkSession, folder: str) -> DataFrame:
     return S.sync_run_results(inp.table("sync_runs"), inp.table("profiles"), _verified(inp))
 
 
+def setting_write_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every write sent to a device with its ack and the first read-back, in time order."""
+    inp = Inputs(spark, folder)
+    models, _, _, accepted = _request_parts(inp)
+    commands = S.encode_commands(S.explode_requests(accepted).join(models, "device_id", "left"), inp.registers)
+    writable = inp.registers.filter(F.col("kind").isin("holding", "coil"))
+    reads = materialize(P.assemble_readings(inp.polls, writable).select(
+        "device_id", "name", "poll_ms", "read_ms", "raw", "error"))
+    drift = materialize(_drift(inp, reads))
+    outcomes = S.verify_settings(drift, inp.table("acks"), reads).select("run_id", "step", "outcome")
+    return S.write_history(commands, drift.join(outcomes, ["run_id", "step"]), inp.table("acks"), reads)
+
+
+def restore_settings(spark: SparkSession, folder: str, as_of_ms: int = 1772668800000) -> DataFrame:
+    """The writes that put each device's settings back to what they were at a past moment."""
+    inp = Inputs(spark, folder)
+    then = ST.state_as_of(inp.polls, inp.registers, as_of_ms)
+    return S.restore_settings(then, ST.current_state(inp.polls, inp.registers), inp.registers)
+
+
 def fleet_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.fleet_drift_summary(_verified(Inputs(spark, folder)))
 
