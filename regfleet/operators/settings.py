@@ -229,8 +229,10 @@ def request_outcomes(accepted: DataFrame, encoded: DataFrame, acks: DataFrame) -
     per_req = c.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_commands"),
         F.sum((result != "ok").cast("int")).cast("int").alias("n_failed"),
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("name", result)))).alias("results"),
+        F.array_sort(F.collect_list(F.struct("seq", "name", result.alias("result")))).alias("_all"),
     )
+    by_name = F.map_from_entries(F.transform("_all", lambda c: F.struct(c["name"], c["result"])))
+    per_req = per_req.withColumn("results", F.to_json(by_name)).drop("_all")
     return accepted.select("request_id", "device_id").join(per_req, "request_id", "left").select(
         "request_id", "device_id",
         F.when(F.coalesce(F.col("n_failed"), F.lit(0)) > 0, F.lit(500)).otherwise(F.lit(200)).alias("status"),

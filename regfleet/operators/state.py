@@ -42,8 +42,9 @@ def _good_struct():
     return F.struct("raw", "raw_hex", "value_num", "value_text", "read_ms")
 
 
-def current_state(polls: DataFrame, registers: DataFrame) -> DataFrame:
-    """Current state of every accepted register of every device's model.
+def current_state(polls: DataFrame, registers: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Current state of every accepted register of every device's model, or of those in ``wanted``
+    (some of ``registers``): then only their words are looked up and decoded.
 
     Value, raw text and time come from the latest reading without error; the
     error flag from the latest reading. A register never read without error
@@ -51,13 +52,14 @@ def current_state(polls: DataFrame, registers: DataFrame) -> DataFrame:
     Repeated polls are harmless here (they carry equal values), so no
     de-duplication shuffle is needed: every step is a partial aggregation.
     """
-    reads = decode(register_reads(catalog_polls(polls, registers), registers).filter("present"))
+    wanted = registers if wanted is None else wanted
+    reads = decode(register_reads(catalog_polls(polls, registers), wanted).filter("present"))
     latest = reads.groupBy("device_id", "name").agg(
         F.max_by(_good_struct(), F.when(~F.col("error"), F.col("poll_ms"))).alias("good"),
         F.max_by("error", "poll_ms").alias("last_error"),
     )
     regs = small_broadcast(
-        registers.select("model", "name", "dtype", "ordinal", "kind", "address", "width",
+        wanted.select("model", "name", "dtype", "ordinal", "kind", "address", "width",
                          "dbtable", "logged", "read_alone", "unit"),
         "registers",
     )
@@ -78,9 +80,10 @@ def current_state(polls: DataFrame, registers: DataFrame) -> DataFrame:
     )
 
 
-def state_as_of(polls: DataFrame, registers: DataFrame, as_of_ms: int) -> DataFrame:
+def state_as_of(polls: DataFrame, registers: DataFrame, as_of_ms: int,
+                wanted: DataFrame | None = None) -> DataFrame:
     """current_state over only the polls at or before ``as_of_ms`` (pushed to the scan)."""
-    return current_state(polls.filter(F.col("poll_ms") <= F.lit(as_of_ms)), registers)
+    return current_state(polls.filter(F.col("poll_ms") <= F.lit(as_of_ms)), registers, wanted)
 
 
 def carry_forward(polls: DataFrame, registers: DataFrame) -> DataFrame:
@@ -138,6 +141,14 @@ def table_registers(registers: DataFrame, dbtable: str) -> DataFrame:
     return registers.filter(F.col("logged") & (F.col("dbtable") == dbtable))
 
 
+def selected_registers(registers: DataFrame, selectors: list[str]) -> DataFrame:
+    """The registers that any of the selectors can name."""
+    asked = [s.lower() for s in selectors]
+    if "all" in asked or "*" in asked:
+        return registers
+    return registers.filter(F.lower("dbtable").isin(asked) | F.lower("name").isin(asked))
+
+
 def lookup_state(state: DataFrame, registers: DataFrame, selectors: list[str]) -> DataFrame:
     """Answer lookups by table name, else register name, ignoring case; 'all'/'*' list all.
 

@@ -208,7 +208,7 @@ def carry_forward(spark: SparkSession, folder: str, dbtable: str = "stats") -> D
 
 def lookup_state(spark: SparkSession, folder: str, selectors=("stats", "FLOAT_VOLTS", "no_such")) -> DataFrame:
     inp = Inputs(spark, folder)
-    st = ST.current_state(inp.polls, inp.registers)
+    st = ST.current_state(inp.polls, inp.registers, ST.selected_registers(inp.registers, list(selectors)))
     return ST.lookup_state(st, inp.registers, list(selectors))
 
 
@@ -253,7 +253,8 @@ def device_liveness(spark: SparkSession, folder: str, as_of_ms: int = 1773014400
 
 def clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return ST.clock_offsets(ST.current_state(inp.polls, inp.registers))
+    clocks = inp.registers.filter(F.col("dtype") == "date_sm_hd_MY")
+    return ST.clock_offsets(ST.current_state(inp.polls, inp.registers, clocks))
 
 
 def sensor_manifest(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
@@ -263,7 +264,9 @@ def sensor_manifest(spark: SparkSession, folder: str, prefix: str = PREFIX) -> D
 
 def annotate_status(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    reads = P.decode_readings(inp.polls, inp.registers)
+    status = inp.catalog.field_defs.select("model", F.col("register").alias("name"))
+    words = inp.registers.join(small_broadcast(status, "status fields"), ["model", "name"], "left_semi")
+    reads = P.decode_readings(inp.polls, words)
     return SS.annotate_status(reads, inp.catalog.field_defs)
 
 
@@ -507,8 +510,9 @@ def setting_write_history(spark: SparkSession, folder: str) -> DataFrame:
 def restore_settings(spark: SparkSession, folder: str, as_of_ms: int = 1772668800000) -> DataFrame:
     """The writes that put each device's settings back to what they were at a past moment."""
     inp = Inputs(spark, folder)
-    then = ST.state_as_of(inp.polls, inp.registers, as_of_ms)
-    return S.restore_settings(then, ST.current_state(inp.polls, inp.registers), inp.registers)
+    settings = S.settings_registers(inp.registers)
+    then = ST.state_as_of(inp.polls, inp.registers, as_of_ms, settings)
+    return S.restore_settings(then, ST.current_state(inp.polls, inp.registers, settings), inp.registers)
 
 
 def fleet_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
