@@ -63,7 +63,7 @@ def stored_keys(spark: SparkSession, locations: list) -> DataFrame | None:
         if isinstance(loc, DataFrame):
             k = loc.select("device_id", "t")
         elif _exists(spark, loc):
-            k = spark.read.schema("device_id long, t long").parquet(loc)
+            k = spark.read.schema("device_id long, t long").parquet(loc).select("device_id", "t")
         else:
             continue
         keys = k if keys is None else keys.unionByName(k)
