@@ -3,12 +3,12 @@
 
 Facts can be huge and skewed (a busy device's readings); probes are few
 (profile runs, acks). The lookup is split by UTC day so no task ever holds a
-whole key's history:
+whole key's history, and no fact is paired with a probe:
 
-* same day: facts of only the (key, day) pairs that probes touch are joined
-  to the probes of that day with a time condition;
-* earlier (or later) days: one summary row per (key, day) of facts, and a
-  window over those small summaries finds the nearest day with a fact.
+* same day: the facts of only the (key, day) pairs that probes touch are
+  sorted together with the probes, and one running pass finds each answer;
+* other days: one summary row per (key, day) of facts, and a window over
+  those small summaries finds the nearest day with a fact.
 """
 
 from __future__ import annotations
@@ -19,74 +19,43 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 
 
-def _day(c: str):
-    return F.floor(F.col(c) / F.lit(DAY_MS))
-
-
 def last_at_or_before(facts: DataFrame, probes: DataFrame, key: list[str], fact_time: str,
-                      probe_time: str, value: str, probe_id: list[str]) -> DataFrame:
+                      probe_time: str, value: str) -> DataFrame:
     """Probes with column ``value`` from the latest fact (by ``fact_time``) at or before ``probe_time``.
 
-    ``facts`` has ``key``, ``fact_time`` and a ``value`` column (often a struct);
-    ``probes`` has ``key``, ``probe_time`` and a unique ``probe_id``.
+    ``facts`` has ``key``, ``fact_time`` and a ``value`` column (often a struct).
     """
-    f = facts.select(*key, F.col(fact_time).alias("_ft"), F.col(value).alias("_v"), _day(fact_time).alias("_d"))
-    p = probes.withColumn("_d", _day(probe_time))
-    touched = p.select(*key, "_d").distinct()
-    same_day = (
-        f.join(touched, [*key, "_d"], "left_semi")
-        .join(p.select(*probe_id, *key, "_d", F.col(probe_time).alias("_pt")), [*key, "_d"])
-        .filter(F.col("_ft") <= F.col("_pt"))
-        .groupBy(*probe_id).agg(F.max_by("_v", "_ft").alias("_same"))
-    )
-    per_day = f.groupBy(*key, "_d").agg(F.max_by("_v", "_ft").alias("_dv"))
-    marks = per_day.select(*key, "_d", "_dv", F.lit(1).alias("_k")).unionByName(
-        touched.select(*key, "_d", F.lit(None).cast(per_day.schema["_dv"].dataType).alias("_dv"),
-                       F.lit(0).alias("_k")),
-    )
-    # a probe mark sorts before the facts of its own day, so it sees earlier days only
-    w = Window.partitionBy(*key).orderBy("_d", "_k").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        marks.withColumn("_prev", F.last("_dv", ignorenulls=True).over(w))
-        .filter(F.col("_k") == 0).select(*key, "_d", "_prev")
-    )
-    return (
-        p.join(same_day, probe_id, "left")
-        .join(before, [*key, "_d"], "left")
-        .withColumn(value, F.coalesce("_same", "_prev"))
-        .drop("_same", "_prev", "_d")
-    )
+    return _nearest(facts, probes, key, fact_time, fact_time, probe_time, value, sign=1)
 
 
 def first_after(facts: DataFrame, probes: DataFrame, key: list[str], fact_time: str, order: str,
-                probe_time: str, value: str, probe_id: list[str]) -> DataFrame:
+                probe_time: str, value: str) -> DataFrame:
     """Probes with ``value`` from the first fact (by ``order``) whose ``fact_time`` is after ``probe_time``."""
-    f = facts.filter(F.col(fact_time).isNotNull()).select(
-        *key, F.col(fact_time).alias("_ft"), F.col(order).alias("_o"), F.col(value).alias("_v"),
-        _day(fact_time).alias("_d"),
-    )
-    p = probes.withColumn("_d", _day(probe_time))
+    return _nearest(facts, probes, key, fact_time, order, probe_time, value, sign=-1)
+
+
+def _nearest(facts: DataFrame, probes: DataFrame, key: list[str], fact_time: str, order: str,
+             probe_time: str, value: str, sign: int) -> DataFrame:
+    """Looks back in time; with ``sign`` -1 time runs backwards, and facts at the probe's own time don't count."""
+    def timed(df: DataFrame, time: str) -> DataFrame:
+        return df.withColumns({"_t": F.col(time) * sign, "_d": F.floor(F.col(time) / F.lit(DAY_MS)) * sign})
+
+    f = timed(facts.filter(F.col(fact_time).isNotNull()), fact_time).select(
+        *key, "_t", "_d", (F.col(order) * sign).alias("_o"), F.col(value).alias("_v"))
+    p = timed(probes, probe_time).select(*key, "_t", "_d", F.struct(*probes.columns).alias("_probe"))
     touched = p.select(*key, "_d").distinct()
+    is_probe = F.col("_probe").isNotNull()
+    in_day = (Window.partitionBy(*key, "_d").orderBy("_t", is_probe if sign > 0 else ~is_probe)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_day = (
-        f.join(touched, [*key, "_d"], "left_semi")
-        .join(p.select(*probe_id, *key, "_d", F.col(probe_time).alias("_pt")), [*key, "_d"])
-        .filter(F.col("_ft") > F.col("_pt"))
-        .groupBy(*probe_id).agg(F.min_by("_v", "_o").alias("_same"))
-    )
-    per_day = f.groupBy(*key, "_d").agg(F.min_by("_v", "_o").alias("_dv"))
-    marks = per_day.select(*key, "_d", "_dv", F.lit(0).alias("_k")).unionByName(
-        touched.select(*key, "_d", F.lit(None).cast(per_day.schema["_dv"].dataType).alias("_dv"),
-                       F.lit(1).alias("_k")),
-    )
-    # a probe mark sorts after the facts of its own day, so it sees later days only
-    w = Window.partitionBy(*key).orderBy("_d", "_k").rowsBetween(1, Window.unboundedFollowing)
-    after = (
-        marks.withColumn("_next", F.first("_dv", ignorenulls=True).over(w))
-        .filter(F.col("_k") == 1).select(*key, "_d", "_next")
-    )
-    return (
-        p.join(same_day, probe_id, "left")
-        .join(after, [*key, "_d"], "left")
-        .withColumn(value, F.coalesce("_same", "_next"))
-        .drop("_same", "_next", "_d")
-    )
+        f.join(touched, [*key, "_d"], "left_semi").unionByName(p, allowMissingColumns=True)
+        .withColumn("_same", F.max_by("_v", "_o").over(in_day)).filter(is_probe)
+    )
+    # a probe's day is marked before its own facts, so it sees earlier days only
+    per_day = f.groupBy(*key, "_d").agg(F.max_by("_v", "_o").alias("_dv"), F.lit(True).alias("_fact"))
+    marks = per_day.unionByName(touched.withColumn("_fact", F.lit(False)), allowMissingColumns=True)
+    earlier = Window.partitionBy(*key).orderBy("_d", "_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (marks.withColumn("_prev", F.last("_dv", ignorenulls=True).over(earlier))
+              .filter(~F.col("_fact")).select(*key, "_d", "_prev"))
+    return same_day.select(*key, "_d", "_probe", "_same").join(before, [*key, "_d"], "left").select(
+        "_probe.*", F.coalesce("_same", "_prev").alias(value))

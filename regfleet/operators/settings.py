@@ -267,7 +267,7 @@ def write_history(commands: DataFrame, steps: DataFrame, acks: DataFrame, readin
     acked = writes.join(latest_acks(acks), ["request_id", "seq"], "left")
     facts = readings.select("device_id", "name", "poll_ms", "read_ms", F.struct("read_ms", "error", "raw").alias("rd"))
     back = first_after(facts, acked.filter(F.col("ack_ms").isNotNull()).select(*key, "device_id", "name", "ack_ms"),
-                       ["device_id", "name"], "read_ms", "poll_ms", "ack_ms", "rd", key).select(*key, "rd")
+                       ["device_id", "name"], "read_ms", "poll_ms", "ack_ms", "rd").select(*key, "rd")
     read_raw = F.when(~F.col("rd.error"), F.col("rd.raw"))
     expected = F.when(F.col("function") == "write_coil", F.array((F.col("raw")[0] != 0).cast("int"))) \
         .otherwise(F.col("raw"))
@@ -317,14 +317,14 @@ def settings_drift(steps: DataFrame, polls_models: DataFrame, good_readings: Dat
     runs = steps.select("run_id", "device_id", "started_ms").distinct()
     with_model = last_at_or_before(
         polls_models.select("device_id", "poll_ms", "model"), runs, ["device_id"], "poll_ms",
-        "started_ms", "model", ["run_id"],
+        "started_ms", "model",
     ).select("run_id", "model")
     s = steps.join(with_model, "run_id", "left")
     enc = encode_commands(s, registers, model_col="model", time_col="started_ms")
     probes = enc.select("run_id", "step", "device_id", "name", "started_ms")
     reported = last_at_or_before(
         good_readings.select("device_id", "name", "poll_ms", "raw"), probes, ["device_id", "name"],
-        "poll_ms", "started_ms", "raw", ["run_id", "step"],
+        "poll_ms", "started_ms", "raw",
     ).select("run_id", "step", F.col("raw").alias("reported_raw"))
     enc = enc.join(reported, ["run_id", "step"], "left")
     w = Window.partitionBy("run_id", "name").orderBy("step")
@@ -354,8 +354,8 @@ def verify_settings(drift: DataFrame, acks: DataFrame, readings: DataFrame) -> D
                       & F.col("drifted")).select("run_id", "step", "device_id", "name", "ack_ms")
     facts = readings.select("device_id", "name", "poll_ms", "read_ms",
                             F.struct("error", "raw").alias("rd"))
-    back = first_after(facts, probes, ["device_id", "name"], "read_ms", "poll_ms", "ack_ms", "rd",
-                       ["run_id", "step"]).select("run_id", "step", "rd")
+    back = first_after(facts, probes, ["device_id", "name"], "read_ms", "poll_ms", "ack_ms",
+                       "rd").select("run_id", "step", "rd")
     d = d.join(back, ["run_id", "step"], "left")
     raw_outcome = (
         F.when(F.col("drifted") == F.lit(False), F.lit("in_sync"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regfleet.functions import codec
-from regfleet.operators.polls import decode, distinct_polls, poll_grid, register_reads
+from regfleet.operators.polls import MAX_WIDTH, decode, distinct_polls, poll_grid, register_reads
 from regfleet.operators.util import small_broadcast
 
 DAY_MS = 86_400_000
@@ -49,30 +49,34 @@ def current_state(polls: DataFrame, registers: DataFrame, wanted: DataFrame | No
     Value, raw text and time come from the latest reading without error; the
     error flag from the latest reading. A register never read without error
     shows raw '' and 0 (or '0'), time 0; never read at all, error is true.
-    Repeated polls are harmless here (they carry equal values), so no
-    de-duplication shuffle is needed: every step is a partial aggregation.
+    Readings are aggregated as plain numbers, which needs no sort, and only
+    the words that remain are decoded.
     """
     wanted = registers if wanted is None else wanted
-    reads = decode(register_reads(catalog_polls(polls, registers), wanted).filter("present"))
+    reads = register_reads(catalog_polls(polls, registers), wanted)
+    good = F.when(~F.col("error"), F.col("poll_ms"))
     latest = reads.groupBy("device_id", "name").agg(
-        F.max_by(_good_struct(), F.when(~F.col("error"), F.col("poll_ms"))).alias("good"),
+        F.max(good).alias("good_ms"),
+        *[F.max_by(F.get("raw", F.lit(i)), good).alias(f"w{i}") for i in range(MAX_WIDTH)],
+        F.max_by("read_ms", good).alias("good_read_ms"),
         F.max_by("error", "poll_ms").alias("last_error"),
     )
     regs = small_broadcast(
-        wanted.select("model", "name", "dtype", "ordinal", "kind", "address", "width",
-                         "dbtable", "logged", "read_alone", "unit"),
+        wanted.select("model", "name", "dtype", "scale", "signed", "ordinal", "kind", "address", "width",
+                      "dbtable", "logged", "read_alone", "unit"),
         "registers",
     )
-    grid = device_models(polls, registers).join(regs, "model")
-    out = grid.join(latest, ["device_id", "name"], "left").join(last_update(polls), "device_id", "left")
-    has_good = F.col("good").isNotNull()
+    has_good = F.col("good_ms").isNotNull()
+    words = F.slice(F.array(*[f"w{i}" for i in range(MAX_WIDTH)]), 1, F.col("width"))
+    out = decode(
+        device_models(polls, registers).join(regs, "model").join(latest, ["device_id", "name"], "left")
+        .join(last_update(polls), "device_id", "left").withColumn("raw", F.when(has_good, words)))
     return out.select(
-        "device_id", "model", "name",
-        F.col("good.raw").alias("raw"),
-        F.when(has_good, F.col("good.raw_hex")).otherwise(F.lit("")).alias("raw_hex"),
-        F.when(has_good, F.col("good.value_num")).otherwise(codec.never_read_num(F.col("dtype"))).alias("value_num"),
-        F.when(has_good, F.col("good.value_text")).otherwise(codec.never_read_text(F.col("dtype"))).alias("value_text"),
-        F.when(has_good, F.col("good.read_ms")).otherwise(F.lit(0).cast("long")).alias("read_ms"),
+        "device_id", "model", "name", "raw",
+        F.when(has_good, F.col("raw_hex")).otherwise(F.lit("")).alias("raw_hex"),
+        F.when(has_good, F.col("value_num")).otherwise(codec.never_read_num(F.col("dtype"))).alias("value_num"),
+        F.when(has_good, F.col("value_text")).otherwise(codec.never_read_text(F.col("dtype"))).alias("value_text"),
+        F.when(has_good, F.col("good_read_ms")).otherwise(F.lit(0).cast("long")).alias("read_ms"),
         F.coalesce(F.col("last_error"), F.lit(True)).alias("error"),
         "last_update_ms",
         # catalog context used by the reports below
