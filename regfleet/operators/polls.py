@@ -297,10 +297,10 @@ def register_reads_per_poll(polls: DataFrame, registers: DataFrame) -> DataFrame
     )
 
 
-def assemble_readings(polls: DataFrame, registers: DataFrame, dedupe: bool = True) -> DataFrame:
+def assemble_readings(polls: DataFrame, registers: DataFrame) -> DataFrame:
     """One row per distinct poll and register of its model with any of its addresses requested.
 
-    Repeated polls collapse in the gathering aggregation, so ``dedupe`` needs no extra step.
+    Repeated polls collapse in the gathering aggregation.
     """
     return register_reads(polls, registers).drop("present")
 
@@ -320,7 +320,7 @@ READING_COLUMNS = [
 ]
 
 
-def decode_readings(polls: DataFrame, registers: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_readings(polls: DataFrame, registers: DataFrame) -> DataFrame:
     """Decoded readings: engineering values and hex text for every present register."""
     return decode(assemble_readings(polls, registers))
 

@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regfleet.session import ensure_utc
 from regfleet.sources import catalog as catalog_mod
 from regfleet.sources.tables import read_table
 
 
-# Parsed catalogs per (application, folder): the documents are small and
-# fixed, so one parse serves every job of a session.
+# Parsed catalogs per (application, folder), each with a digest of its documents:
+# one parse serves every job of a session until a document changes.
 _CATALOGS: dict = {}
 
 
@@ -33,11 +34,11 @@ class Inputs:
     @cached_property
     def catalog(self) -> catalog_mod.Catalog:
         key = (self.spark.sparkContext.applicationId, self.folder)
-        cat = _CATALOGS.get(key)
-        if cat is None:
-            cat = catalog_mod.load_catalog(self.table("catalog_docs"))
-            _CATALOGS[key] = cat
-        return cat
+        docs = self.table("catalog_docs")
+        digest = docs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("model", "doc").cast("decimal(38,0)"))).first()
+        if key not in _CATALOGS or _CATALOGS[key][0] != digest:
+            _CATALOGS[key] = digest, catalog_mod.load_catalog(docs)
+        return _CATALOGS[key][1]
 
     @property
     def polls(self) -> DataFrame:

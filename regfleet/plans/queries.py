@@ -121,7 +121,7 @@ def poll_fault_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min("poll_ms").alias("first_poll_ms"),
         F.max("poll_ms").alias("last_poll_ms"),
     )
-    reads = P.assemble_readings(polls, inp.registers, dedupe=False).groupBy("device_id").agg(
+    reads = P.assemble_readings(polls, inp.registers).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.sum(F.col("error").cast("long")).alias("n_error_readings"),
         F.sum(F.col("torn").cast("long")).alias("n_torn"),
@@ -456,7 +456,7 @@ def process_write_requests(spark: SparkSession, folder: str) -> DataFrame:
 def _profile_registers(inp: Inputs) -> DataFrame:
     """Only the registers some profile names: the readings the audit needs."""
     names = inp.table("profiles").select("name").distinct()
-    return inp.registers.join(F.broadcast(names), "name", "left_semi")
+    return inp.registers.join(small_broadcast(names, "names"), "name", "left_semi")
 
 
 def _profile_readings(inp: Inputs) -> DataFrame:

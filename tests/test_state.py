@@ -1,9 +1,13 @@
 """As-of lookups against brute force, and state reports on small rows made up for the tests."""
 
+import json
 import random
 
 from regfleet.operators import state as ST
 from regfleet.operators.asof import first_after, last_at_or_before
+from regfleet.plans.context import Inputs
+from regfleet.session import fresh_path
+from regfleet.sources import schemas
 
 DAY = 86_400_000
 
@@ -54,3 +58,12 @@ def test_lookup_state(spark):
     assert sorted((r["selector"], r["device_id"], r["name"], r["unknown"]) for r in got) == [
         ("*", 7, "lamp", False), ("*", 7, "stats", False), ("*", 7, "volts", False), ("Lamp", 7, "lamp", False),
         ("STATS", 7, "volts", False), ("spare", -1, "", True)]
+
+
+def test_a_changed_catalog_is_read_again(spark):
+    folder = fresh_path(spark, "test-catalog")
+    for name in ("volts", "amps"):
+        doc = {"category": {"made_up": {}}, "registers": {"made_up": [{"type": "input", "name": name, "address": 1}]}}
+        spark.createDataFrame([("m1", json.dumps(doc))], schemas.CATALOG_DOCS).write.mode("overwrite").parquet(
+            f"{folder}/catalog_docs.parquet")
+        assert [r["name"] for r in Inputs(spark, folder).registers.collect()] == [name]
