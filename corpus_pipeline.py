@@ -33,15 +33,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order of the mix: every part file holds a run of it."""
-    return mixing.mix_sources(docs).orderBy("turn", "place").select(docs.columns)
+    """Put the documents in the order of the mix, by ``turn`` and ``place``: every part file holds a run of it."""
+    return mixing.mix_sources(docs).orderBy("turn", "place")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, by the ranks in the folder that TOKENIZER_DIR names."""
+    """Token ids of every document, by the ranks in the folder that TOKENIZER_DIR names.
+
+    Files are not read in the order of their names, so the documents are put
+    in the order of the mix again, and keep their ``turn`` and ``place``.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.encode(docs, ranks).select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return byte_bpe.encode(docs.orderBy("turn", "place"), ranks).select(
+        "doc_id", "lang", "source", "turn", "place", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
