@@ -25,10 +25,9 @@ from regfleet.llm.common import read
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of equal row counts, uniformly shuffled."""
     text = F.coalesce("text", F.lit(""))
-    rows = read(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shard_rows(rows, 16).withColumns(
-        {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    return sharding.shard_rows(read(spark, folder, "documents"), 16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        "shard", "slot", F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def select_quality(spark: SparkSession, folder: str) -> DataFrame:
