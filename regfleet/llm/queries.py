@@ -49,8 +49,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The turn of every document in a mix of all sources, large ones held back."""
-    return mixing.mix_sources(read(spark, folder, "documents").select("doc_id", "source", "text")).drop("text")
+    """All documents with their turns in a mix of all sources, large ones held back."""
+    return mixing.mix_sources(read(spark, folder, "documents"))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

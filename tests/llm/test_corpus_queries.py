@@ -15,3 +15,10 @@ def test_whole_documents_are_sharded(spark, small, monkeypatch):
     assert digests == {r.doc_id: (r.shard, r.slot, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode()))
                        for r in moved[0].collect()}
     assert len(digests) == docs.count()
+
+
+def test_mixed_documents_keep_their_text(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    mixed = queries.mix_documents(spark, small)
+    assert mixed.columns == [*docs.columns, "turn", "place"]
+    assert sorted(mixed.select("doc_id", "text").collect()) == sorted(docs.select("doc_id", "text").collect())
