@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regfleet.llm import (
     byte_bpe,
     exact_dedup,
+    fill_in_middle,
     fingerprints,
     language,
     mixing,
     near_duplicates,
+    privacy,
     quality,
     sharding,
+    target_sampling,
     url_filter,
     warc,
 )
@@ -94,3 +97,34 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as WARC bundles, and what is read back from these."""
     return warc.read_bundles(warc.write_bundles(read(spark, folder, "pages")))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and rearranged for filling in the middle, with digests of the result and of the text got back."""
+    cut = fill_in_middle.rearrange(read(spark, folder, "documents").select("doc_id", "text"))
+    text = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or terms that disclose it, and a digest of the text without these."""
+    found = privacy.sanitize(read(spark, folder, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, privacy.PATTERNS),
+                        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != privacy.TERM)), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"), F.sha2("clean_text", 256).alias("clean_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn in proportion to how much their words are like those of the benchmark."""
+    drawn = target_sampling.resample(read(spark, folder, "documents").select("doc_id", "text"),
+                                     read(spark, folder, "benchmark"))
+    return drawn.drop("text")
