@@ -13,10 +13,13 @@ from regfleet.operators.util import small_broadcast
 LOCAL = "A-Za-z0-9._%+-"
 PATTERNS = {
     "email": rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
+    "card": r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+
+#: What every match contains; texts without it are not searched.
+SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: What follows from co-occurrence is of this kind.
@@ -51,8 +54,8 @@ def sums_before(sizes: Column) -> Column:
                                                      F.transform(x["before"], lambda before: before + base))))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches in a text: ``start``, ``end`` (in characters), ``value`` and the text ``before`` and ``after``."""
+def matches(text: Column, pattern: str, sign: str = "") -> Column:
+    """All matches in a text, each of which has the ``sign``: ``start``, ``end`` (in characters), ``value`` and the text ``before`` and ``after``."""
     none = F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>")
 
     def located(gaps: Column, values: Column) -> Column:
@@ -62,8 +65,9 @@ def matches(text: Column, pattern: str) -> Column:
                 start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
                 F.right(F.get(gaps, i), F.lit(NEAR)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(NEAR)).alias("after")))))
 
-    return bind(F.split(text, pattern), lambda gaps: F.when(F.size(gaps) < 2, none).otherwise(
-        bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: located(gaps, values))))
+    return F.when(text.contains(sign), bind(F.split(text, pattern), lambda gaps: F.when(F.size(gaps) > 1, bind(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: located(gaps, values)))
+        .otherwise(none))).otherwise(none)
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -76,7 +80,7 @@ def is_valid(kind: str, value: Column) -> Column:
 def personal_data(text: Column) -> Column:
     """All addresses, card and phone numbers in a text, by kind: ``kind`` and what ``matches`` says."""
     def of_kind(kind: str, pattern: str) -> Column:
-        valid = F.filter(matches(text, pattern), lambda m: is_valid(kind, m["value"]))
+        valid = F.filter(matches(text, pattern, SIGNS[kind]), lambda m: is_valid(kind, m["value"]))
         return F.transform(valid, lambda m: F.struct(
             F.lit(kind).alias("kind"), *[m[name].alias(name) for name in ("start", "end", "value", "before", "after")]))
 
