@@ -39,9 +39,12 @@ def test_raw_hex_is_space_padded(spark):
 
 
 def _encode(spark, dtype, value, scale=1.0, request_ms=0):
-    df = spark.createDataFrame([(dtype, value, scale, request_ms)],
-                               "dtype string, value string, scale double, request_ms bigint")
-    return df.select(S._encode_columns(F.col("value"), F.col("dtype"), F.col("scale"), F.col("request_ms")).alias("r")).first()["r"]
+    register = ("m", "r", "holding", 5, codec.LAYOUT_WIDTH[dtype], dtype, scale)
+    registers = spark.createDataFrame([register], "model string, name string, kind string, address int, width int, dtype string, scale double")
+    command = spark.createDataFrame([("m", "r", value, request_ms)], "model string, name string, value string, request_ms bigint")
+    row = S.encode_commands(command, registers).first()
+    assert row["error_msg"] == (None if row["raw"] else "bad value")
+    return row["raw"]
 
 
 def test_encode_numbers(spark):
