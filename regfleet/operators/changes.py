@@ -146,114 +146,3 @@ def heartbeat(df: DataFrame, interval_ms: int | None, key: list[str] = KEY, orde
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = df.repartition(int(n), *key).sortWithinPartitions(*key, order)
     return ordered.mapInPandas(run, schema)
-
-
-# ---- carried state and heartbeat in one sorted pass ---------------------------
-
-CARRIED_FIELDS = [
-    ("device_id", T.LongType()), ("model", T.StringType()), ("name", T.StringType()),
-    ("dtype", T.StringType()), ("poll_ms", T.LongType()), ("raw_hex", T.StringType()),
-    ("value_num", T.DoubleType()), ("value_text", T.StringType()), ("read_ms", T.LongType()),
-    ("fresh", T.BooleanType()), ("error", T.BooleanType()), ("reason", T.StringType()),
-]
-CARRIED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in CARRIED_FIELDS])
-TEXT_LAYOUTS = ("delay_hm", "delay_smh", "date_sm_hd_MY")
-
-
-def _carry_batch(pdf: pd.DataFrame, carry: dict, interval_ms, cursor: list) -> pd.DataFrame:
-    """Carried state and reasons for one sorted batch (rows ordered by key, poll, present first).
-
-    ``carry`` holds the last key's carried values across batches; ``cursor`` its emission cursor.
-    """
-    dev = pdf["device_id"].to_numpy()
-    name = pdf["name"].to_numpy(object)
-    ts = pdf["poll_ms"].to_numpy(np.int64)
-    n = len(pdf)
-    same_key = np.zeros(n, dtype=bool)
-    if n > 1:
-        same_key[1:] = (dev[1:] == dev[:-1]) & (name[1:] == name[:-1])
-    dup = same_key & np.r_[False, ts[1:] == ts[:-1]] if n > 1 else np.zeros(n, dtype=bool)
-    keep = ~dup
-    if carry.get("key") is not None and n > 0 and (dev[0], name[0]) == carry["key"] and carry.get("last_poll") == ts[0]:
-        keep[0] = False
-    pdf = pdf[keep].reset_index(drop=True)
-    if len(pdf) == 0:
-        return pdf.assign(fresh=pd.Series(dtype=bool), reason=pd.Series(dtype=object))[
-            [f for f, _ in CARRIED_FIELDS]]
-    dev = pdf["device_id"].to_numpy()
-    name = pdf["name"].to_numpy(object)
-    ts = pdf["poll_ms"].to_numpy(np.int64)
-    n = len(pdf)
-    key_id = np.zeros(n, dtype=np.int64)
-    if n > 1:
-        key_id[1:] = np.cumsum((dev[1:] != dev[:-1]) | (name[1:] != name[:-1]))
-    present = pdf["present"].to_numpy(bool)
-    err_raw = pdf["error"].to_numpy(object)
-    good = present & np.array([v is False or v is np.False_ for v in err_raw], dtype=bool)
-    continues = carry.get("key") == (dev[0], name[0])
-    first_key = key_id == 0
-    out = {}
-    for col in ("raw_hex", "value_num", "value_text", "read_ms"):
-        s = pd.Series(np.where(good, pdf[col].to_numpy(object), None), dtype=object)
-        s = s.groupby(key_id).ffill()
-        if continues and carry.get("has_good"):
-            s[first_key & s.isna().to_numpy()] = carry[col]
-        out[col] = s.to_numpy(object)
-    ever = pd.Series(good).groupby(key_id).cummax().to_numpy(bool)
-    if continues and carry.get("has_good"):
-        ever = ever | first_key
-    e = pd.Series(np.where(present, err_raw, None), dtype=object).groupby(key_id).ffill()
-    if continues and carry.get("err") is not None:
-        e[first_key & e.isna().to_numpy()] = carry["err"]
-    error = e.where(e.notna(), True).astype(bool).to_numpy()
-    text = pdf["dtype"].isin(TEXT_LAYOUTS).to_numpy(bool)
-    raw_hex = np.where(ever, out["raw_hex"], "")
-    value_num = np.where(ever, out["value_num"], np.where(text, None, 0.0))
-    value_text = np.where(ever, out["value_text"], np.where(text, "0", None))
-    read_ms = np.where(ever, out["read_ms"], 0)
-    if not continues:
-        cursor[:] = [None, None, None, None]
-    codes = _heartbeat_batch(dev, name, ts, raw_hex, ~error, interval_ms, cursor)
-    last = n - 1
-    carry.update({
-        "key": (dev[last], name[last]), "last_poll": int(ts[last]), "has_good": bool(ever[last]),
-        "raw_hex": out["raw_hex"][last], "value_num": out["value_num"][last],
-        "value_text": out["value_text"][last], "read_ms": out["read_ms"][last], "err": bool(error[last]),
-    })
-    return pd.DataFrame({
-        "device_id": pdf["device_id"].astype("int64"),
-        "model": pdf["model"],
-        "name": pdf["name"],
-        "dtype": pdf["dtype"],
-        "poll_ms": ts,
-        "raw_hex": raw_hex,
-        "value_num": pd.array(value_num, dtype="Float64"),
-        "value_text": value_text,
-        "read_ms": pd.array(read_ms, dtype="Int64"),
-        "fresh": present,
-        "error": error,
-        "reason": REASONS[codes],
-    })
-
-
-def carry_and_emit(grid: DataFrame, interval_ms: int | None, emitted_only: bool = False) -> DataFrame:
-    """Carried state of every (poll, register) grid row plus the heartbeat ``reason``, in
-    one pass: rows are hash-partitioned by (device, register), sorted by poll
-    (a reading before its placeholder), and scanned by ``mapInPandas`` holding
-    only the current key's carried values and cursor. With ``emitted_only``
-    the pass returns only the rows that emit, so fewer rows travel back.
-    """
-    cols = ["device_id", "model", "name", "dtype", "poll_ms", "present", "raw_hex", "value_num",
-            "value_text", "read_ms", "error"]
-    n = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (grid.select(*cols).repartition(n, "device_id", "name")
-               .sortWithinPartitions("device_id", "name", "poll_ms", F.col("present").desc()))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict = {}
-        cursor = [None, None, None, None]
-        for pdf in batches:
-            out = _carry_batch(pdf, carry, interval_ms, cursor)
-            yield out[out["reason"].notna()] if emitted_only else out
-
-    return ordered.mapInPandas(run, CARRIED_SCHEMA)

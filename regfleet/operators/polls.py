@@ -1,11 +1,9 @@
 """From archived poll answers to decoded register readings.
 
-A poll row holds every block (request/answer) of one poll of one device. The
-jobs here work on that row as a unit: the catalog of the poll's model is
-joined to it (a broadcast of a small, fixed-size table) and each register's
-words are looked up in the blocks with array functions. Nothing here
-shuffles except the removal of repeated polls, which is keyed by
-(device_id, poll_ms) and therefore spreads a busy device over all tasks.
+A poll row holds every block (request/answer) of one poll of one device. Words
+are gathered and decoded as arrays, a batch of polls at a time (see
+``vectors``), after one shuffle keyed by (device_id, poll_ms), which removes
+repeated polls and spreads a busy device over all tasks.
 """
 
 from __future__ import annotations
@@ -15,12 +13,12 @@ from pyspark.sql import functions as F
 
 from regfleet.functions import codec
 from regfleet.operators.util import small_broadcast
+from regfleet.operators.vectors import read_polls
 
 POLL_KEY = ["device_id", "poll_ms"]
 WORD_KINDS = ("input", "holding")
 BIT_KINDS = ("coil", "discrete")
 KINDS = WORD_KINDS + BIT_KINDS
-MAX_WIDTH = 3
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -118,191 +116,17 @@ def poll_rejects(polls: DataFrame, models: DataFrame) -> DataFrame:
     return repeated.unionByName(unknown).unionByName(empty).unionByName(block_level)
 
 
-def register_cells(registers: DataFrame) -> DataFrame:
-    """The catalog exploded to one row per register address (offset 0..width-1)."""
-    return registers.select(
-        "model", "kind", "reg_id",
-        F.posexplode(F.sequence(F.col("address"), F.col("address") + F.col("width") - 1)).alias("off", "address"),
-    )
-
-
-def poll_cells(polls: DataFrame) -> DataFrame:
-    """One row per block and requested address of every poll, with the block's answer.
-
-    Built with generators only (no higher-order functions), so the stage is
-    compiled by whole-stage code generation.
-    """
-    blocks = polls.select("device_id", "model", "poll_ms", F.posexplode("blocks").alias("bi", "b"))
-    cells = blocks.select(
-        "device_id", "model", "poll_ms", "bi", F.col("b").alias("b"),
-        F.explode(F.sequence(F.lit(0), F.greatest(F.col("b.count"), F.lit(1)) - 1)).alias("j"),
-    ).filter(F.col("b.count") >= 1)
-    word = F.expr(_word_of("b", "b.start + j")).cast("int")
-    return cells.select(
-        "device_id", "model", "poll_ms", "bi",
-        F.col("b.kind").alias("kind"),
-        (F.col("b.start") + F.col("j")).alias("address"),
-        word.alias("word"),
-        F.col("b.read_ms").alias("read_ms"),
-    )
-
-
-def register_reads(polls: DataFrame, registers: DataFrame) -> DataFrame:
-    """Every register of a poll's model with at least one of its addresses requested.
-
-    Poll cells are matched to the catalog's register addresses with a
-    broadcast equi-join on (model, kind, address) and gathered per (device,
-    poll, register) by one hash aggregation. For each offset the first block
-    (in array order) that requested the address counts. Repeated polls are
-    exact copies and collapse in the same aggregation, so no separate
-    de-duplication shuffle is needed. Columns: ``raw`` (words in address
-    order, null on error), ``read_ms`` (of the first address), ``error`` and
-    the fault kinds ``partial`` (an address not requested), ``failed`` (an
-    address failed or came back short) and ``torn`` (answers of different times).
-    """
-    cells = small_broadcast(register_cells(registers), "register cells")
-    # Shuffle the compact poll rows once by (device_id, poll_ms): explode and the
-    # broadcast join keep that partitioning, so gathering per (poll, register)
-    # needs no second exchange, and a busy device spreads over all tasks.
-    n = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    polls = polls.repartition(n, "device_id", "poll_ms")
-    j = poll_cells(polls).join(cells, ["model", "kind", "address"]).select(
-        "device_id", "poll_ms", "reg_id", "off", "bi", "word", "read_ms")
-    aggs = []
-    for i in range(MAX_WIDTH):
-        first = F.when(F.col("off") == i, F.col("bi"))
-        aggs += [
-            F.min(first).alias(f"_b{i}"),
-            F.min_by("word", first).alias(f"_w{i}"),
-            F.min_by("read_ms", first).alias(f"_t{i}"),
-        ]
-    attrs = small_broadcast(
-        registers.select("reg_id", "model", "name", "kind", "address", "width", "dtype", "scale", "signed"),
-        "registers",
-    )
-    g = j.groupBy("device_id", "poll_ms", "reg_id").agg(*aggs).join(attrs, "reg_id")
-    inside = [F.lit(True)] + [F.col("width") > i for i in range(1, MAX_WIDTH)]
-    has = [F.col(f"_b{i}").isNotNull() for i in range(MAX_WIDTH)]
-    words = [F.col(f"_w{i}") for i in range(MAX_WIDTH)]
-    times = [F.col(f"_t{i}") for i in range(MAX_WIDTH)]
-
-    def any_of(conds):
-        out = F.lit(False)
-        for c in conds:
-            out = out | c
-        return out
-
-    partial = any_of([inside[i] & ~has[i] for i in range(MAX_WIDTH)])
-    failed = any_of([inside[i] & has[i] & words[i].isNull() for i in range(MAX_WIDTH)])
-    torn = ~partial & ~failed & any_of(
-        [inside[i] & ~times[i].eqNullSafe(times[0]) for i in range(1, MAX_WIDTH)]
-    )
-    error = partial | failed | torn
-    raw = F.when(~error, F.slice(F.array(*words), 1, F.col("width")))
-    return g.select(
-        "device_id", "model", "poll_ms", "name", "kind", "address", "width",
-        "dtype", "scale", "signed",
-        F.lit(True).alias("present"),
-        raw.alias("raw"),
-        F.when(has[0], times[0]).alias("read_ms"),
-        error.alias("error"),
-        partial.alias("partial"),
-        failed.alias("failed"),
-        torn.alias("torn"),
-    )
-
-
-def poll_grid(polls: DataFrame, registers: DataFrame) -> DataFrame:
-    """Every distinct poll joined to every register of its model, with the reading when
-    the poll read it (``present``). Rows of one (device, register) are not yet ordered.
-
-    Built as the union of the readings and a row per (poll, register) marked
-    not present; a reading row and its placeholder share (device, poll,
-    register) and the placeholder is dropped by the caller's ordered pass.
-    """
-    regs = small_broadcast(
-        registers.select("model", "name", "kind", "address", "width", "dtype", "scale", "signed"), "registers"
-    )
-    placeholders = polls.select("device_id", "model", "poll_ms").join(regs, "model").select(
-        "device_id", "model", "poll_ms", "name", "kind", "address", "width", "dtype", "scale", "signed",
-        F.lit(False).alias("present"),
-        F.lit(None).cast("array<int>").alias("raw"),
-        F.lit(None).cast("long").alias("read_ms"),
-        F.lit(None).cast("boolean").alias("error"),
-        F.lit(None).cast("boolean").alias("partial"),
-        F.lit(None).cast("boolean").alias("failed"),
-        F.lit(None).cast("boolean").alias("torn"),
-    )
-    return register_reads(polls, registers).unionByName(placeholders)
-
-
-def _block_for(offset: int) -> str:
-    """SQL: the first block of the poll that covers register address + offset."""
-    return (
-        f"get(filter(blocks, b -> b.kind = kind AND b.start <= address + {offset} "
-        f"AND address + {offset} < b.start + b.count), 0)"
-    )
-
-
-def register_reads_per_poll(polls: DataFrame, registers: DataFrame) -> DataFrame:
-    """Every poll joined to every register of its model, with that register's words.
-
-    The stateless form for streams: the catalog side is broadcast and each
-    register's words are looked up in the poll's blocks with array functions,
-    so no aggregation is needed (one row holds a whole poll). Columns added per row: ``present`` (at least one of
-    the register's addresses was requested), ``raw`` (words in address order,
-    null on error), ``read_ms`` (of the first address), ``error``, and the
-    fault kinds ``partial`` (an address not requested), ``failed`` (an
-    address failed or came back short) and ``torn`` (words from answers with
-    different times).
-    """
-    regs = small_broadcast(
-        registers.select("model", "name", "kind", "address", "width", "dtype", "scale", "signed"),
-        "registers",
-    )
-    joined = polls.join(regs, "model")
-    blocks = [F.expr(_block_for(i)) for i in range(MAX_WIDTH)]
-    staged = joined.select(
-        "device_id", "model", "poll_ms", "name", "kind", "address", "width", "dtype", "scale", "signed",
-        *[blocks[i].alias(f"_b{i}") for i in range(MAX_WIDTH)],
-    )
-    inside = [F.lit(True)] + [F.col("width") > i for i in range(1, MAX_WIDTH)]
-    has = [F.col(f"_b{i}").isNotNull() for i in range(MAX_WIDTH)]
-    words = [F.expr(_word_of(f"_b{i}", f"address + {i}")).cast("int") for i in range(MAX_WIDTH)]
-    times = [F.col(f"_b{i}.read_ms") for i in range(MAX_WIDTH)]
-
-    def any_of(conds):
-        out = F.lit(False)
-        for c in conds:
-            out = out | c
-        return out
-
-    present = any_of([inside[i] & has[i] for i in range(MAX_WIDTH)])
-    partial = any_of([inside[i] & ~has[i] for i in range(MAX_WIDTH)])
-    failed = any_of([inside[i] & has[i] & words[i].isNull() for i in range(MAX_WIDTH)])
-    torn = ~partial & ~failed & any_of(
-        [inside[i] & ~times[i].eqNullSafe(times[0]) for i in range(1, MAX_WIDTH)]
-    )
-    error = partial | failed | torn
-    raw = F.when(~error, F.slice(F.array(*words), 1, F.col("width")))
-    return staged.select(
-        "device_id", "model", "poll_ms", "name", "kind", "address", "width", "dtype", "scale", "signed",
-        present.alias("present"),
-        raw.alias("raw"),
-        F.when(has[0], times[0]).alias("read_ms"),
-        error.alias("error"),
-        partial.alias("partial"),
-        failed.alias("failed"),
-        torn.alias("torn"),
-    )
+FAULTS = ["partial", "failed", "torn"]
 
 
 def assemble_readings(polls: DataFrame, registers: DataFrame) -> DataFrame:
     """One row per distinct poll and register of its model with any of its addresses requested.
 
-    Repeated polls collapse in the gathering aggregation.
+    ``raw`` has the words in address order and is null on error, ``read_ms`` is the time of the
+    first address. The fault is ``partial`` (an address was not requested), ``failed`` (an
+    address failed or came back short) or ``torn`` (answers of different times).
     """
-    return register_reads(polls, registers).drop("present")
+    return read_polls(polls, registers, ["device_id", "model", "poll_ms", "name", "raw", "read_ms", "error", *FAULTS])
 
 
 def decode(reads: DataFrame) -> DataFrame:
@@ -321,10 +145,10 @@ READING_COLUMNS = [
 
 
 def decode_readings(polls: DataFrame, registers: DataFrame) -> DataFrame:
-    """Decoded readings: engineering values and hex text for every present register."""
-    return decode(assemble_readings(polls, registers))
+    """Readings with their words and faults, engineering values and hex text."""
+    return read_polls(polls, registers, [*READING_COLUMNS, "raw", *FAULTS])
 
 
 def readings_table(polls: DataFrame, registers: DataFrame) -> DataFrame:
     """The readings table: one row per distinct poll and present register, flat columns."""
-    return decode_readings(polls, registers).select(*READING_COLUMNS)
+    return read_polls(polls, registers, READING_COLUMNS)

@@ -1,17 +1,16 @@
-"""Device state: the latest value of every register, carried state at every poll,
-and the reports built on it (lookups, freshness, liveness, clock offsets).
+"""Device state: the latest value of every register, and the reports built on it (lookups, freshness, liveness, clock offsets).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regfleet.functions import codec
-from regfleet.operators.polls import MAX_WIDTH, decode, distinct_polls, poll_grid, register_reads
+from regfleet.operators.carrying import latest_readings
+from regfleet.operators.polls import decode, distinct_polls
 from regfleet.operators.util import small_broadcast
 
-DAY_MS = 86_400_000
 STATE_COLUMNS = [
     "device_id", "model", "name", "raw_hex", "value_num", "value_text", "read_ms", "error",
     "last_update_ms",
@@ -38,46 +37,31 @@ def last_update(polls: DataFrame) -> DataFrame:
     )
 
 
-def _good_struct():
-    return F.struct("raw", "raw_hex", "value_num", "value_text", "read_ms")
-
-
 def current_state(polls: DataFrame, registers: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Current state of every accepted register of every device's model, or of those in ``wanted``
     (some of ``registers``): then only their words are looked up and decoded.
 
-    Value, raw text and time come from the latest reading without error; the
-    error flag from the latest reading. A register never read without error
-    shows raw '' and 0 (or '0'), time 0; never read at all, error is true.
-    Readings are aggregated as plain numbers, which needs no sort, and only
-    the words that remain are decoded.
+    Value, raw text and time come from the latest reading without error, decoded
+    as the model did that it was read with; the error flag comes from the latest
+    reading. A register never read without error shows raw '' and 0 (or '0'),
+    time 0; never read at all, error is true.
     """
     wanted = registers if wanted is None else wanted
-    reads = register_reads(catalog_polls(polls, registers), wanted)
-    good = F.when(~F.col("error"), F.col("poll_ms"))
-    latest = reads.groupBy("device_id", "name").agg(
-        F.max(good).alias("good_ms"),
-        *[F.max_by(F.get("raw", F.lit(i)), good).alias(f"w{i}") for i in range(MAX_WIDTH)],
-        F.max_by("read_ms", good).alias("good_read_ms"),
-        F.max_by("error", "poll_ms").alias("last_error"),
-    )
+    latest = decode(latest_readings(polls, wanted, registers)).drop("dtype", "scale", "signed")
     regs = small_broadcast(
-        wanted.select("model", "name", "dtype", "scale", "signed", "ordinal", "kind", "address", "width",
-                      "dbtable", "logged", "read_alone", "unit"),
+        wanted.select("model", "name", "dtype", "ordinal", "kind", "address", "width", "dbtable", "logged", "read_alone", "unit"),
         "registers",
     )
     has_good = F.col("good_ms").isNotNull()
-    words = F.slice(F.array(*[f"w{i}" for i in range(MAX_WIDTH)]), 1, F.col("width"))
-    out = decode(
-        device_models(polls, registers).join(regs, "model").join(latest, ["device_id", "name"], "left")
-        .join(last_update(polls), "device_id", "left").withColumn("raw", F.when(has_good, words)))
+    out = (device_models(polls, registers).join(regs, "model").join(latest, ["device_id", "name"], "left")
+           .join(last_update(polls), "device_id", "left"))
     return out.select(
         "device_id", "model", "name", "raw",
         F.when(has_good, F.col("raw_hex")).otherwise(F.lit("")).alias("raw_hex"),
         F.when(has_good, F.col("value_num")).otherwise(codec.never_read_num(F.col("dtype"))).alias("value_num"),
         F.when(has_good, F.col("value_text")).otherwise(codec.never_read_text(F.col("dtype"))).alias("value_text"),
-        F.when(has_good, F.col("good_read_ms")).otherwise(F.lit(0).cast("long")).alias("read_ms"),
-        F.coalesce(F.col("last_error"), F.lit(True)).alias("error"),
+        F.when(has_good, F.col("read_ms")).otherwise(F.lit(0).cast("long")).alias("read_ms"),
+        F.coalesce(F.col("error"), F.lit(True)).alias("error"),
         "last_update_ms",
         # catalog context used by the reports below
         "dtype", "ordinal", "kind", "address", "width", "dbtable", "logged", "read_alone", "unit",
@@ -90,56 +74,6 @@ def state_as_of(polls: DataFrame, registers: DataFrame, as_of_ms: int,
     return current_state(polls.filter(F.col("poll_ms") <= F.lit(as_of_ms)), registers, wanted)
 
 
-def carry_forward(polls: DataFrame, registers: DataFrame) -> DataFrame:
-    """State of each given register at every distinct poll of a device.
-
-    ``registers`` should already be narrowed (for example to one history
-    table). Each row says whether the poll read the register (``fresh``) and
-    carries the latest good value at or before the poll, and the error flag
-    of the latest reading. The scan is split by UTC day: a running ``last``
-    inside (device, register, day), plus a small per-day summary whose prefix
-    gives each day its starting state. A busy device therefore spreads over
-    registers x days instead of one task per register.
-    """
-    grid = decode(poll_grid(catalog_polls(polls, registers), registers))
-    grid = grid.withColumn("_day", F.floor(F.col("poll_ms") / F.lit(DAY_MS)))
-    # one row per poll: the reading if the poll read the register, else its placeholder
-    dedupe_w = Window.partitionBy("device_id", "name", "_day").orderBy("poll_ms", F.col("present").desc())
-    grid = (grid.withColumn("_dup", F.coalesce(F.lag("poll_ms").over(dedupe_w) == F.col("poll_ms"), F.lit(False)))
-            .filter(~F.col("_dup")).drop("_dup"))
-    good = F.when(F.col("present") & ~F.col("error"), _good_struct())
-    err = F.when(F.col("present"), F.col("error"))
-    day_w = (Window.partitionBy("device_id", "name", "_day").orderBy("poll_ms")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    g = grid.withColumns({
-        "_good": F.last(good, ignorenulls=True).over(day_w),
-        "_err": F.last(err, ignorenulls=True).over(day_w),
-    })
-    summary = g.groupBy("device_id", "name", "_day").agg(
-        F.max_by(good, F.when(F.col("present") & ~F.col("error"), F.col("poll_ms"))).alias("s_good"),
-        F.max_by(err, F.when(F.col("present"), F.col("poll_ms"))).alias("s_err"),
-    )
-    prev_w = (Window.partitionBy("device_id", "name").orderBy("_day")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry_in = summary.select(
-        "device_id", "name", "_day",
-        F.last("s_good", ignorenulls=True).over(prev_w).alias("in_good"),
-        F.last("s_err", ignorenulls=True).over(prev_w).alias("in_err"),
-    )
-    out = g.join(carry_in, ["device_id", "name", "_day"], "left")
-    cur = F.coalesce(F.col("_good"), F.col("in_good"))
-    has = cur.isNotNull()
-    return out.select(
-        "device_id", "model", "poll_ms", "name", "dtype",
-        F.when(has, cur["raw_hex"]).otherwise(F.lit("")).alias("raw_hex"),
-        F.when(has, cur["value_num"]).otherwise(codec.never_read_num(F.col("dtype"))).alias("value_num"),
-        F.when(has, cur["value_text"]).otherwise(codec.never_read_text(F.col("dtype"))).alias("value_text"),
-        F.when(has, cur["read_ms"]).otherwise(F.lit(0).cast("long")).alias("read_ms"),
-        F.col("present").alias("fresh"),
-        F.coalesce(F.col("_err"), F.col("in_err"), F.lit(True)).alias("error"),
-    )
-
-
 def table_registers(registers: DataFrame, dbtable: str) -> DataFrame:
     """Registers logged into one history table."""
     return registers.filter(F.col("logged") & (F.col("dbtable") == dbtable))

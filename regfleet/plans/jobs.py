@@ -20,7 +20,9 @@ from regfleet.operators import history as H
 from regfleet.operators import polls as P
 from regfleet.operators import settings as S
 from regfleet.operators import state as ST
+from regfleet.operators.carrying import latest_readings
 from regfleet.operators.util import small_broadcast
+from regfleet.sources.buckets import BucketTable
 from regfleet.sources.catalog import Catalog
 
 DAY = "date"
@@ -56,16 +58,22 @@ def ingest_readings(spark: SparkSession, polls: DataFrame, catalog: Catalog, tar
     return spark.read.parquet(os.path.join(target, "readings")).drop(DAY)
 
 
-def stored_keys(spark: SparkSession, locations: list) -> DataFrame | None:
-    """(device_id, t) of every stored history row across the given tables or paths."""
+def stored_keys(spark: SparkSession, locations: list, rows: DataFrame) -> DataFrame | None:
+    """(device_id, t) of the history rows across the given tables or paths that ``rows`` could repeat.
+
+    Only the date partitions of ``rows`` are read, and of tables only the times between its first and last.
+    """
+    days = [r[0] for r in rows.select(_utc_date("t")).distinct().collect()]  # one row a day
+    low, high = rows.agg(F.min("t"), F.max("t")).first()
     keys = None
     for loc in locations:
         if isinstance(loc, DataFrame):
-            k = loc.select("device_id", "t")
+            k = loc
         elif _exists(spark, loc):
-            k = spark.read.schema("device_id long, t long").parquet(loc).select("device_id", "t")
+            k = spark.read.schema(f"device_id long, t long, {DAY} date").parquet(loc).where(F.col(DAY).isin(days))
         else:
             continue
+        k = k.where(F.col("t").between(low, high)).select("device_id", "t")
         keys = k if keys is None else keys.unionByName(k)
     return keys
 
@@ -103,10 +111,11 @@ def log_history(spark: SparkSession, polls: DataFrame, catalog: Catalog, dbtable
     by the UTC date of t. Columns that the target has keep their types, the
     others are added to it. Returns the appended rows with poll_ms.
     """
-    snaps = H.wide_snapshots(polls, catalog, dbtable, interval_ms)
-    new = H.new_history_rows(snaps, stored_keys(spark, [*stored, target]))
-    new.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    candidates, fresh = os.path.join(staging, "candidates"), os.path.join(staging, "new")
+    H.new_history_rows(H.wide_snapshots(polls, catalog, dbtable, interval_ms), None).write.mode("overwrite").parquet(candidates)
+    rows = spark.read.parquet(candidates)
+    H.new_history_rows(rows, stored_keys(spark, [*stored, target], rows)).write.mode("overwrite").parquet(fresh)
+    staged = spark.read.parquet(fresh)
     types = column_types(spark, catalog, dbtable, target)
     (staged.select("t", "device_id", *[F.col(c).cast(kind).alias(c) for c, kind in types.items()])
      .withColumn(DAY, _utc_date("t")).write.mode("append").partitionBy(DAY).parquet(target))
@@ -121,9 +130,11 @@ def backfill_history_day(spark: SparkSession, polls: DataFrame, catalog: Catalog
     Cursors come from the whole archive before the day, so the rows equal
     those of a full run. Returns the day's rows with poll_ms.
     """
-    snaps = H.wide_snapshots(polls, catalog, dbtable, interval_ms)
-    rows = H.new_history_rows(snaps, stored_keys(spark, stored)).filter(_utc_date("t") == F.lit(day).cast("date"))
-    partition = os.path.join(target, f"{DAY}={day}")
+    snaps = H.wide_snapshots(polls, catalog, dbtable, interval_ms).filter(_utc_date("t") == F.lit(day).cast("date"))
+    partition, candidates = os.path.join(target, f"{DAY}={day}"), os.path.join(target, f"_candidates-{day}")
+    snaps.write.mode("overwrite").parquet(candidates)
+    snaps = spark.read.parquet(candidates)
+    rows = H.new_history_rows(snaps, stored_keys(spark, stored, snaps))
     rows.write.mode("overwrite").parquet(partition)
     return spark.read.schema(rows.schema).parquet(partition)
 
@@ -134,12 +145,11 @@ def _state_parts(polls: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFra
     """Mergeable state: per (device, register) the latest good reading and latest reading,
     each with its poll time, plus the device's model and last answer, each with its time."""
     regs = catalog.registers
-    reads = P.decode(P.register_reads(ST.catalog_polls(polls, regs), regs).filter("present"))
-    per_reg = reads.groupBy("device_id", "name").agg(
-        F.max_by(F.struct("poll_ms", "raw_hex", "value_num", "value_text", "read_ms"),
-                 F.when(~F.col("error"), F.col("poll_ms"))).alias("good"),
-        F.max_by(F.struct("poll_ms", "error"), "poll_ms").alias("last"),
-    )
+    per_reg = P.decode(latest_readings(polls, regs, regs)).select(
+        "device_id", "name",
+        F.when(F.col("good_ms").isNotNull(), F.struct(
+            F.col("good_ms").alias("poll_ms"), "raw_hex", "value_num", "value_text", "read_ms")).alias("good"),
+        F.struct(F.col("last_ms").alias("poll_ms"), "error").alias("last"))
     model = ST.catalog_polls(polls, regs).groupBy("device_id").agg(
         F.max_by(F.struct("poll_ms", "model"), "poll_ms").alias("m")
     )
@@ -167,67 +177,48 @@ def _assemble_state(per_reg: DataFrame, model: DataFrame, upd: DataFrame, catalo
     )
 
 
-def write_state(spark: SparkSession, polls: DataFrame, catalog: Catalog, target: str) -> None:
-    """Write the state table (with the poll times that make later merges exact)."""
-    per_reg, model, upd = _state_parts(polls, catalog)
-    _assemble_state(per_reg, model, upd, catalog).write.mode("overwrite").parquet(os.path.join(target, "v0"))
-
-
-def current_version(spark: SparkSession, target: str) -> int | None:
-    """The newest state version that was written to its end, or None.
-
-    Spark puts the file _SUCCESS into a folder when all of it is there, so a
-    stop at any moment leaves the version before it in place.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "v*", "_SUCCESS"))
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return max((int(f.getPath().getParent().getName()[1:]) for f in found or []), default=None)
-
-
-def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, f"v{current_version(spark, target)}"))
-
-
-def merge_state(spark: SparkSession, polls: DataFrame, catalog: Catalog, target: str) -> DataFrame:
-    """Merge newer polls into the stored state, keyed by (device_id, name).
+def update_state(polls: DataFrame, catalog: Catalog, table: BucketTable) -> None:
+    """Merge polls into a stored state table, keyed by (device_id, name), which may be empty yet.
 
     Each part (latest good reading, latest reading, model, last answer) is
     kept if its poll time is newer than the stored one, so merging the same
-    polls twice, or late polls, never replaces newer data. The merged table
-    is written as a new version, current once it is complete.
+    polls twice, or late polls, never replaces newer data. Only the buckets
+    of the polls' devices are written.
     """
-    old = read_state(spark, target)
     per_reg, model, upd = _state_parts(polls, catalog)
-    old_reg = old.select(
-        "device_id", "name",
-        F.when(F.col("good_poll_ms").isNotNull(),
-               F.struct(F.col("good_poll_ms").alias("poll_ms"), "raw_hex", "value_num", "value_text", "read_ms")).alias("good"),
-        F.when(F.col("last_poll_ms").isNotNull(),
-               F.struct(F.col("last_poll_ms").alias("poll_ms"), "error")).alias("last"),
-    )
-
-    def newer(a, b):
-        return F.when(a.isNull(), b).when(b.isNull(), a).when(b["poll_ms"] > a["poll_ms"], b).otherwise(a)
 
-    regs = old_reg.alias("o").join(per_reg.alias("n"), ["device_id", "name"], "full")
-    merged_reg = regs.select(
-        "device_id", "name",
-        newer(F.col("o.good"), F.col("n.good")).alias("good"),
-        newer(F.col("o.last"), F.col("n.last")).alias("last"),
-    )
-    old_model = old.groupBy("device_id").agg(
-        F.max(F.struct(F.col("model_poll_ms").alias("poll_ms"), "model")).alias("m"),
-        F.max("last_update_ms").alias("last_update_ms"),
-    )
-    m = old_model.alias("o").join(model.alias("n"), "device_id", "full").select(
-        "device_id", newer(F.col("o.m"), F.col("n.m")).alias("m")
-    )
-    u = old_model.select("device_id", "last_update_ms").unionByName(upd).groupBy("device_id").agg(
-        F.max("last_update_ms").alias("last_update_ms")
-    )
-    nxt = f"v{current_version(spark, target) + 1}"
-    _assemble_state(merged_reg, m, u, catalog).write.mode("overwrite").parquet(os.path.join(target, nxt))
-    return read_state(spark, target)
+    def merge(old: DataFrame | None) -> DataFrame:
+        if old is None:
+            return _assemble_state(per_reg, model, upd, catalog)
+        old_reg = old.select(
+            "device_id", "name",
+            F.when(F.col("good_poll_ms").isNotNull(), F.struct(
+                F.col("good_poll_ms").alias("poll_ms"), "raw_hex", "value_num", "value_text", "read_ms")).alias("good"),
+            F.when(F.col("last_poll_ms").isNotNull(),
+                   F.struct(F.col("last_poll_ms").alias("poll_ms"), "error")).alias("last"),
+        )
+
+        def newer(a, b):
+            return F.when(a.isNull(), b).when(b.isNull(), a).when(b["poll_ms"] > a["poll_ms"], b).otherwise(a)
+
+        regs = old_reg.alias("o").join(per_reg.alias("n"), ["device_id", "name"], "full").select(
+            "device_id", "name",
+            newer(F.col("o.good"), F.col("n.good")).alias("good"),
+            newer(F.col("o.last"), F.col("n.last")).alias("last"),
+        )
+        old_model = old.groupBy("device_id").agg(
+            F.max(F.struct(F.col("model_poll_ms").alias("poll_ms"), "model")).alias("m"),
+            F.max("last_update_ms").alias("last_update_ms"),
+        )
+        m = old_model.alias("o").join(model.alias("n"), "device_id", "full").select(
+            "device_id", newer(F.col("o.m"), F.col("n.m")).alias("m")
+        )
+        u = old_model.select("device_id", "last_update_ms").unionByName(upd).groupBy("device_id").agg(
+            F.max("last_update_ms").alias("last_update_ms")
+        )
+        return _assemble_state(regs, m, u, catalog)
+
+    table.update(polls, merge)
 
 
 # ---- write requests -------------------------------------------------------

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regfleet.operators import changes as C
+from regfleet.operators import carrying as K
 from regfleet.operators import energy as E
 from regfleet.operators import history as H
 from regfleet.operators import messages as M
@@ -27,6 +27,7 @@ from regfleet.operators.util import small_broadcast
 from regfleet.plans import jobs as J
 from regfleet.plans.context import Inputs
 from regfleet.session import fresh_path, materialize
+from regfleet.sources.buckets import BucketTable
 from regfleet.sources.catalog import REGISTER_COLUMNS
 
 DAY_MS = 86_400_000
@@ -166,7 +167,7 @@ def poll_wide_values(spark: SparkSession, folder: str) -> DataFrame:
     cols = H.history_columns(inp.catalog, "stats")
     polls = P.distinct_polls(ST.catalog_polls(inp.polls, inp.registers))
     regs = inp.registers.filter(F.col("logged") & (F.col("dbtable") == "stats"))
-    reads = P.decode(P.register_reads(polls, regs).filter("present"))
+    reads = P.readings_table(polls, regs)
     aggs = []
     for name, dtype in cols:
         src = "value_text" if dtype in ("delay_hm", "delay_smh", "date_sm_hd_MY") else "value_num"
@@ -192,18 +193,16 @@ def state_as_of(spark: SparkSession, folder: str, as_of_ms: int = 1772668800000)
 
 def upsert_device_state(spark: SparkSession, folder: str, cut_ms: int = 1772668800000) -> DataFrame:
     inp = Inputs(spark, folder)
-    target = fresh_path(spark, "device-state")
-    polls = inp.polls
-    J.write_state(spark, polls.filter(F.col("poll_ms") < cut_ms), inp.catalog, target)
-    merged = J.merge_state(spark, polls.filter(F.col("poll_ms") >= cut_ms), inp.catalog, target)
-    return merged.select(*STATE_COLUMNS)
+    table = BucketTable(spark, fresh_path(spark, "device-state"))
+    for part in (F.col("poll_ms") < cut_ms, F.col("poll_ms") >= cut_ms):
+        J.update_state(inp.polls.filter(part), inp.catalog, table)
+    return table.read().select(*STATE_COLUMNS)
 
 
 def carry_forward(spark: SparkSession, folder: str, dbtable: str = "stats") -> DataFrame:
     inp = Inputs(spark, folder)
-    regs = ST.table_registers(inp.registers, dbtable)
-    return H.emissions(inp.polls, regs, None).select(
-        "device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "fresh", "error")
+    return K.carried_rows(inp.polls, ST.table_registers(inp.registers, dbtable), inp.registers, None, [
+        "device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "fresh", "error"])
 
 
 def lookup_state(spark: SparkSession, folder: str, selectors=("stats", "FLOAT_VOLTS", "no_such")) -> DataFrame:
@@ -266,26 +265,28 @@ def annotate_status(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     status = inp.catalog.field_defs.select("model", F.col("register").alias("name"))
     words = inp.registers.join(small_broadcast(status, "status fields"), ["model", "name"], "left_semi")
-    reads = P.decode_readings(inp.polls, words)
+    reads = P.readings_table(inp.polls, words)
     return SS.annotate_status(reads, inp.catalog.field_defs)
 
 
 # ---- change feeds and history -------------------------------------------------
 
+def _fresh_changes(inp: Inputs, registers: DataFrame, interval_ms: int | None, columns: list[str]) -> DataFrame:
+    """Good readings that changed or are due, without carried values."""
+    return K.carried_rows(inp.polls, registers, registers, interval_ms, columns, sent_only=True, fresh_only=True)
+
+
 def changed_readings(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     regs = inp.registers.filter(~F.col("skip_db") & ~F.col("write_only"))
-    reads = P.readings_table(inp.polls, regs)
-    return C.changed_readings(reads).select(
-        "device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms")
+    return _fresh_changes(inp, regs, None, ["device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms"])
 
 
 def changed_or_due(spark: SparkSession, folder: str, interval_ms: int = DAY_MS) -> DataFrame:
     inp = Inputs(spark, folder)
     regs = inp.registers.filter(~F.col("skip_db") & ~F.col("write_only"))
-    reads = P.readings_table(inp.polls, regs).withColumn("good", ~F.col("error"))
-    return C.heartbeat(reads, interval_ms).filter(F.col("reason").isNotNull()).select(
-        "device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "reason")
+    return _fresh_changes(inp, regs, interval_ms, [
+        "device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "reason"])
 
 
 def wide_snapshots(spark: SparkSession, folder: str, dbtable: str = "stats", interval_ms: int = DAY_MS) -> DataFrame:
@@ -303,9 +304,7 @@ def topic_messages_changes_only(spark: SparkSession, folder: str, prefix: str =
     emits exactly at the fresh good readings whose raw words changed."""
     inp = Inputs(spark, folder)
     regs = M.message_registers(inp.registers)
-    reads = P.readings_table(inp.polls, regs)
-    ch = C.changed_readings(reads)
-    return M.format_messages(ch, regs, inp.catalog.field_defs, prefix)
+    return M.format_messages(_fresh_changes(inp, regs, None, M.MESSAGE_COLUMNS), regs, inp.catalog.field_defs, prefix)
 
 
 def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,7 +529,8 @@ def feed_volume_daily(spark: SparkSession, folder: str, interval_ms: int | None
     split into first, changed and heartbeat ('due') emissions, to size the broker."""
     inp = Inputs(spark, folder)
     regs = M.message_registers(inp.registers)
-    emitted = H.emissions(inp.polls, regs, interval_ms, emitted_only=True)
+    emitted = K.carried_rows(inp.polls, regs, inp.registers, interval_ms, ["device_id", "poll_ms", "name", "reason"],
+                             sent_only=True)
     return emitted.groupBy("device_id", "name", F.to_date(F.timestamp_millis("poll_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum((F.col("reason") == "first").cast("long")).alias("n_first"),

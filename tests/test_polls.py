@@ -3,6 +3,7 @@
 import json
 
 
+from regfleet.operators import carrying as K
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
 from regfleet.sources import catalog as C
@@ -124,7 +125,8 @@ def test_carry_forward_matches_brute_force(spark, small):
     from regfleet.plans.context import Inputs
     inp = Inputs(spark, small)
     regs = ST.table_registers(inp.registers, "stats")
-    cf = {(r["device_id"], r["poll_ms"], r["name"]): r for r in ST.carry_forward(inp.polls, regs).collect()}
+    cf = {(r["device_id"], r["poll_ms"], r["name"]): r for r in K.carried_rows(
+        inp.polls, regs, inp.registers, None, ["device_id", "poll_ms", "name", "raw_hex", "read_ms", "fresh", "error"]).collect()}
     reads = P.decode_readings(inp.polls, regs).collect()
     by_key = {}
     for r in reads:
@@ -147,21 +149,8 @@ def test_carry_forward_matches_brute_force(spark, small):
     assert checked == len(reads) and len(cf) >= len(reads)
 
 
-def test_sorted_pass_equals_day_split_windows(spark, small):
-    from regfleet.operators.history import emissions
-    from regfleet.plans.context import Inputs
-    inp = Inputs(spark, small)
-    regs = ST.table_registers(inp.registers, "stats")
-    cols = ["device_id", "poll_ms", "name", "raw_hex", "value_num", "value_text", "read_ms", "fresh", "error"]
-    a = ST.carry_forward(inp.polls, regs).select(*cols)
-    b = emissions(inp.polls, regs, None).select(*cols)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_decode_plan_broadcasts_catalog_and_shuffles_once(spark, small):
+def test_decode_shuffles_polls_once(spark, small):
     from regfleet.plans.context import Inputs
     inp = Inputs(spark, small)
     plan = P.readings_table(inp.polls, inp.registers)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
