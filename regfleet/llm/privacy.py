@@ -163,4 +163,5 @@ def disclosing_terms(rows: DataFrame, most_disclosed: float, least_contexts: int
     mutual = F.log(F.col("n_both") * F.lit(float(n_texts)) / (F.col("n_entity") * F.col("n_term")))
     disclosed = both.join(of_entity, "entity").join(of_term, "term").where(
         (own > 0) & (mutual >= most_disclosed * own)).select("term").distinct()
+    disclosed = small_broadcast(staged(disclosed, "disclosing-terms"))  # a frequent term must not gather its texts
     return staged(held.join(disclosed, "term").groupBy("text_id").agg(F.collect_set("term").alias("terms")), "text-terms")
