@@ -312,7 +312,9 @@ def settings_drift(steps: DataFrame, polls_models: DataFrame, good_readings: Dat
 
     ``polls_models``: (device_id, poll_ms, model) of polls with a catalog;
     ``good_readings``: (device_id, name, poll_ms, raw) of readings without error.
-    The device's model and last good words are taken as of the run's start.
+    The device's model and last good words are taken as of the run's start. A step
+    is compared with the run's previous step for the same register, if there is one;
+    steps that cannot be encoded are never written, so these do not count.
     """
     runs = steps.select("run_id", "device_id", "started_ms").distinct()
     with_model = last_at_or_before(
