@@ -1,34 +1,19 @@
-"""Change feeds: emit a reading when its raw words change, optionally with a heartbeat.
+"""Rows of a history that differ from the one before.
 
-Without a heartbeat the feed is a window job: compare each good reading with
-the previous good one of the same device and register. To keep a busy device
-from landing in one task, the comparison runs inside (device, register, UTC
-day) and each day's first reading is compared with the last good reading of
-the previous day that had one (a small per-day summary).
-
-With a heartbeat the rule is a recurrence (each emission restarts the
-clock), which no fixed window frame expresses. It runs as one sorted pass:
-rows are hash-partitioned by (device, register), sorted by time inside each
-partition, and scanned by ``mapInPandas`` that keeps only the current key's
-cursor, so memory stays bounded by the Arrow batch, whatever a key's history.
+To keep a busy device from landing in one task, rows are compared inside (key,
+UTC day), and each day's first row with the last one of the day before (a
+small per-day summary).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DAY_MS = 86_400_000
-KEY = ["device_id", "name"]
 
 
-def changed_rows(df: DataFrame, key: list[str] = KEY, order: str = "poll_ms",
-                 value: str = "raw_hex") -> DataFrame:
+def changed_rows(df: DataFrame, key: list[str], order: str, value: str) -> DataFrame:
     """Rows whose ``value`` differs from the previous row of the same key (first rows too).
 
     ``df`` must hold only the rows that take part (for example good readings).
@@ -51,98 +36,3 @@ def changed_rows(df: DataFrame, key: list[str] = KEY, order: str = "poll_ms",
         .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(value)))
         .drop("_day", "_lag", "_first_in_day", "_prev_day_last")
     )
-
-
-def changed_readings(readings: DataFrame) -> DataFrame:
-    """First good reading and each good reading whose raw words differ from the previous good one."""
-    good = readings.filter(~F.col("error"))
-    return changed_rows(good).drop("_prev")
-
-
-# ---- heartbeat recurrence -------------------------------------------------
-
-REASONS = np.array([None, "first", "changed", "due"], dtype=object)
-
-
-def _heartbeat_batch(dev, name, ts, raw, good, interval, cursor):
-    """Reasons for one sorted batch; ``cursor`` is (device, name, raw, t) or None, updated in place.
-
-    Returns an int8 array: 0 none, 1 first, 2 changed, 3 due.
-    """
-    n = len(ts)
-    out = np.zeros(n, dtype=np.int8)
-    if n == 0:
-        return out
-    new_key = np.ones(n, dtype=bool)
-    if n > 1:
-        new_key[1:] = (dev[1:] != dev[:-1]) | (name[1:] != name[:-1])
-    key_starts = np.flatnonzero(new_key)
-    key_ends = np.append(key_starts[1:], n)
-    for ks, ke in zip(key_starts, key_ends):
-        k_dev, k_name = dev[ks], name[ks]
-        if cursor[0] is not None and cursor[0] == k_dev and cursor[1] == k_name:
-            c_raw, c_t = cursor[2], cursor[3]
-        else:
-            c_raw, c_t = None, None
-        idx = ks + np.flatnonzero(good[ks:ke])
-        if len(idx) == 0:
-            cursor[:] = [k_dev, k_name, c_raw, c_t]
-            continue
-        r = raw[idx]
-        t = ts[idx]
-        m = len(idx)
-        run_start = np.ones(m, dtype=bool)
-        if m > 1:
-            run_start[1:] = r[1:] != r[:-1]
-        starts = np.flatnonzero(run_start)
-        ends = np.append(starts[1:], m)
-        for s, e in zip(starts, ends):
-            if c_raw is None:
-                out[idx[s]] = 1
-                last = t[s]
-                pos = s + 1
-            elif r[s] != c_raw:
-                out[idx[s]] = 2
-                last = t[s]
-                pos = s + 1
-            else:
-                last = c_t
-                pos = s
-            if interval is not None:
-                # greedy chain: next emission at the first time >= last + interval
-                while pos < e and t[e - 1] - last >= interval:
-                    j = pos + int(np.searchsorted(t[pos:e], last + interval, side="left"))
-                    if j >= e:
-                        break
-                    out[idx[j]] = 3
-                    last = t[j]
-                    pos = j + 1
-            c_raw, c_t = r[s], last
-        cursor[:] = [k_dev, k_name, c_raw, c_t]
-    return out
-
-
-def heartbeat(df: DataFrame, interval_ms: int | None, key: list[str] = KEY, order: str = "poll_ms",
-              value: str = "raw_hex", good: str = "good") -> DataFrame:
-    """Add ``reason`` ('first', 'changed', 'due' or null) by the cursor recurrence.
-
-    ``df`` holds, per key, rows ordered by ``order`` with the compared ``value``
-    and a boolean ``good`` column; rows that are not good neither emit nor
-    move the cursor. ``interval_ms`` None means changes only.
-    """
-    schema = T.StructType(df.schema.fields + [T.StructField("reason", T.StringType())])
-    k0, k1 = key
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cursor = [None, None, None, None]
-        for pdf in batches:
-            codes = _heartbeat_batch(
-                pdf[k0].to_numpy(), pdf[k1].to_numpy(), pdf[order].to_numpy(np.int64),
-                pdf[value].to_numpy(), pdf[good].to_numpy(bool), interval_ms, cursor,
-            )
-            pdf["reason"] = REASONS[codes]
-            yield pdf
-
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = df.repartition(int(n), *key).sortWithinPartitions(*key, order)
-    return ordered.mapInPandas(run, schema)

@@ -2,18 +2,25 @@
 
 import random
 
-from pyspark.sql import functions as F
-
-from regfleet.operators.changes import changed_readings, changed_rows, heartbeat
+from regfleet.operators.carrying import carried_rows
+from regfleet.operators.changes import changed_rows
 from regfleet.operators.ranges import contiguous_ranges
+from regfleet.sources import schemas
 
 SCHEMA = "device_id bigint, name string, poll_ms bigint, raw_hex string, error boolean"
 
 
 def _feed(spark, rows, interval):
-    df = spark.createDataFrame(rows, SCHEMA).withColumn("good", ~F.col("error"))
-    out = heartbeat(df, interval).filter(F.col("reason").isNotNull())
-    return sorted((r["device_id"], r["name"], r["poll_ms"], r["reason"]) for r in out.collect())
+    """What is sent of made-up readings, each a register of one word."""
+    names, polls = sorted({name for _, name, *_ in rows}), {}
+    for device, name, t, value, error in rows:
+        polls.setdefault((device, t), []).append(
+            ("input", names.index(name), 1, t, error, None if error else [ord(value)], None))
+    df = spark.createDataFrame([(d, "m", t, blocks) for (d, t), blocks in polls.items()], schemas.POLLS)
+    registers = spark.createDataFrame([("m", name, "input", i, 1, "short", 1.0, False) for i, name in enumerate(names)],
+                                      "model string, name string, kind string, address int, width int, dtype string, scale double, signed boolean")
+    sent = carried_rows(df, registers, registers, interval, ["device_id", "name", "poll_ms", "reason"], sent_only=True, fresh_only=True)
+    return sorted(map(tuple, sent.collect()))
 
 
 def test_heartbeat_is_a_recurrence(spark):
@@ -71,12 +78,12 @@ def test_heartbeat_matches_brute_force(spark):
         assert _feed(spark, rows, interval) == _brute(rows, interval)
 
 
-def test_changed_readings_cross_days(spark):
+def test_changed_rows_cross_days(spark):
     day = 86_400_000
     rows = [(1, "r", 0, "A", False), (1, "r", day + 5, "A", False), (1, "r", 3 * day, "B", False),
             (1, "r", 3 * day + 1, None, True), (1, "r", 5 * day, "B", False), (1, "r", 5 * day + 9, "A", False)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = sorted(r["poll_ms"] for r in changed_readings(df).collect())
+    got = sorted(r["poll_ms"] for r in changed_rows(df.filter("not error"), ["device_id", "name"], "poll_ms", "raw_hex").collect())
     assert got == [0, 3 * day, 5 * day + 9]
 
 
@@ -89,7 +96,7 @@ def test_changed_rows_matches_brute_force(spark):
             t += rng.randint(1, 30_000_000)
             rows.append((d, "r", t, rng.choice(["p", "q"]), False))
     df = spark.createDataFrame(rows, SCHEMA)
-    got = sorted((r["device_id"], r["poll_ms"]) for r in changed_rows(df).collect())
+    got = sorted((r["device_id"], r["poll_ms"]) for r in changed_rows(df, ["device_id", "name"], "poll_ms", "raw_hex").collect())
     assert got == [(d, t) for d, _, t, _ in _brute(rows, None)]
 
 
