@@ -19,7 +19,9 @@ from regfleet.llm.common import read, staged
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that are drawn as text like that of the documents labelled good."""
     good = read(spark, folder, "labels").where("quality = 1")
-    return quality.resample(docs, good).where("kept").select(docs.columns)
+    # resampling adds columns; other names for the documents' own ones keep these as they are
+    own = docs.toDF(*[c if c in ("doc_id", "text") else f"own{i}" for i, c in enumerate(docs.columns)])
+    return quality.resample(own, good).where("kept").select(own.columns).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
