@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regfleet.operators.asof import first_after, last_at_or_before
+from regfleet.operators.ranges import with_previous
 from regfleet.operators.util import small_broadcast
 
 JSON_TYPE = "application/json"
@@ -279,6 +280,33 @@ def write_history(commands: DataFrame, steps: DataFrame, acks: DataFrame, readin
     )
 
 
+def change_causes(readings: DataFrame, writes: DataFrame, registers: DataFrame) -> DataFrame:
+    """Every change of a setting seen on a device, with the write that explains it, if any.
+
+    ``readings`` are those without error, ``writes`` rows of ``write_history``.
+    The cause is the latest write of the new words between the two readings; a
+    write without an ack, or with an error, may have been applied too. Readings
+    of different models are not compared.
+    """
+    key = ["device_id", "name"]
+    settings = small_broadcast(settings_registers(registers).select("model", "name", "kind"), "settings")
+    seen = with_previous(readings.join(settings, ["model", "name"]), key, "poll_ms", ["model", "read_ms", "raw"])
+    changes = seen.filter((F.col("model") == F.col("_prev_model")) & (F.col("raw") != F.col("_prev_raw"))).select(
+        *key, "poll_ms", F.col("_prev_read_ms").alias("prev_read_ms"), "read_ms", F.col("_prev_raw").alias("old_raw"),
+        "raw", (F.col("kind") == "coil").alias("coil"), F.col("raw").alias("sought"))
+    # a coil reads 1 after any word but 0
+    as_coil = F.array((F.col("raw")[0] != 0).cast("int"))
+    written = writes.withColumn("time", F.coalesce("ack_ms", "write_ms")).select(
+        *key, "time", F.struct("time", "request_id", "seq", "source", "write_ms").alias("cause"),
+        F.inline(F.array(F.struct(F.lit(False).alias("coil"), F.col("raw").alias("sought")),
+                         F.struct(F.lit(True).alias("coil"), as_coil.alias("sought"))))
+    ).groupBy(*key, "coil", "sought", "time").agg(F.max("cause").alias("cause"))
+    found = last_at_or_before(written, changes, [*key, "coil", "sought"], "time", "read_ms", "cause")
+    between = F.col("cause.time") > F.col("prev_read_ms")
+    return found.select(*key, "poll_ms", "prev_read_ms", "read_ms", "old_raw", "raw", *[
+        F.when(between, F.col(f"cause.{c}")).alias(c) for c in ("source", "request_id", "seq", "write_ms")])
+
+
 def restore_settings(then: DataFrame, now: DataFrame, registers: DataFrame) -> DataFrame:
     """The writes that bring back each setting's last good words of the state ``then``
     where the state ``now`` has other ones. Devices of another model since are left out."""

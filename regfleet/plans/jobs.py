@@ -21,6 +21,7 @@ from regfleet.operators import polls as P
 from regfleet.operators import settings as S
 from regfleet.operators import state as ST
 from regfleet.operators.carrying import latest_readings
+from regfleet.operators.hourly import hourly_statistics
 from regfleet.operators.util import small_broadcast
 from regfleet.sources.buckets import BucketTable
 from regfleet.sources.catalog import Catalog
@@ -58,6 +59,13 @@ def ingest_readings(spark: SparkSession, polls: DataFrame, catalog: Catalog, tar
     return spark.read.parquet(os.path.join(target, "readings")).drop(DAY)
 
 
+def write_hourly_statistics(spark: SparkSession, readings: DataFrame, max_hold_ms: int, target: str) -> DataFrame:
+    """Write the hourly statistics of good readings to ``target``, by UTC date; a rerun gives the same table."""
+    hours = hourly_statistics(readings, max_hold_ms)
+    _write_partitions(hours.withColumn(DAY, _utc_date("hour_ms")), target)
+    return spark.read.schema(hours.schema).parquet(target).drop(DAY)
+
+
 def stored_keys(spark: SparkSession, locations: list, rows: DataFrame) -> DataFrame | None:
     """(device_id, t) of the history rows across the given tables or paths that ``rows`` could repeat.
 

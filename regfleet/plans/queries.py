@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regfleet.operators import battery
 from regfleet.operators import carrying as K
 from regfleet.operators import energy as E
 from regfleet.operators import history as H
@@ -240,6 +241,27 @@ def daily_energy(spark: SparkSession, folder: str) -> DataFrame:
     return E.daily_energy(P.readings_table(inp.polls, counters))
 
 
+def array_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrays that fall behind: each device's daily yield against its usual day and the fleet's result."""
+    return E.array_performance(daily_energy(spark, folder))
+
+
+def battery_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery wear: charge cycles of each depth, in percentage points, per device."""
+    inp = Inputs(spark, folder)
+    charge = P.readings_table(inp.polls, inp.registers.filter("name = 'charge_pct'")).filter(~F.col("error"))
+    return battery.battery_cycles(charge.select("device_id", "poll_ms", F.col("value_num").cast("int").alias("charge")))
+
+
+def hourly_statistics(spark: SparkSession, folder: str, max_hold_ms: int = DAY_MS) -> DataFrame:
+    """Long-term table of every measured stats register: hourly means and extremes."""
+    inp = Inputs(spark, folder)
+    measured = inp.registers.filter(
+        F.col("logged") & (F.col("dbtable") == "stats") & (F.coalesce(F.size("status_bits"), F.lit(0)) <= 0))
+    readings = P.readings_table(inp.polls, measured).filter(~F.col("error") & F.col("value_num").isNotNull())
+    return J.write_hourly_statistics(spark, readings, max_hold_ms, fresh_path(spark, "hourly-statistics"))
+
+
 def state_documents(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     st = ST.current_state(inp.polls, inp.registers)
@@ -493,17 +515,28 @@ def sync_run_results(spark: SparkSession, folder: str) -> DataFrame:
     return S.sync_run_results(inp.table("sync_runs"), inp.table("profiles"), _verified(inp))
 
 
-def setting_write_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every write sent to a device with its ack and the first read-back, in time order."""
-    inp = Inputs(spark, folder)
+def _writes_and_readings(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The write history, and the readings of all writable registers that it was made from."""
     models, _, _, accepted = _request_parts(inp)
     commands = S.encode_commands(S.explode_requests(accepted).join(models, "device_id", "left"), inp.registers)
     writable = inp.registers.filter(F.col("kind").isin("holding", "coil"))
     reads = materialize(P.assemble_readings(inp.polls, writable).select(
-        "device_id", "name", "poll_ms", "read_ms", "raw", "error"))
+        "device_id", "model", "name", "poll_ms", "read_ms", "raw", "error"))
     drift = materialize(_drift(inp, reads))
     outcomes = S.verify_settings(drift, inp.table("acks"), reads).select("run_id", "step", "outcome")
-    return S.write_history(commands, drift.join(outcomes, ["run_id", "step"]), inp.table("acks"), reads)
+    return S.write_history(commands, drift.join(outcomes, ["run_id", "step"]), inp.table("acks"), reads), reads
+
+
+def setting_write_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every write sent to a device with its ack and the first read-back, in time order."""
+    return _writes_and_readings(Inputs(spark, folder))[0]
+
+
+def setting_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Settings audit: the write that explains each change of a setting, or none."""
+    inp = Inputs(spark, folder)
+    writes, reads = _writes_and_readings(inp)
+    return S.change_causes(reads.filter(~F.col("error")), writes, inp.registers)
 
 
 def restore_settings(spark: SparkSession, folder: str, as_of_ms: int = 1772668800000) -> DataFrame:
