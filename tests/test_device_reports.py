@@ -27,8 +27,8 @@ def test_hourly_statistics(spark):
         (1, "volts", HOUR * 9, 5.0), (1, "volts", HOUR * 10, 7.0), (1, "amps", 0, 1.0),
     ], "device_id long, name string, poll_ms long, value_num double")
     target = fresh_path(spark, "hours")
-    expected = [(1, "volts", 0, HOUR // 2, 15.0, 10.0, 20.0), (1, "volts", HOUR, HOUR // 4, 20.0, 20.0, 20.0),
-                (1, "volts", 9 * HOUR, HOUR, 5.0, 5.0, 5.0)]
+    expected = [(1, "volts", 0, HOUR // 2, 15.0, 10.0, 20.0), (1, "volts", 9 * HOUR, HOUR, 5.0, 5.0, 5.0),
+                (1, "volts", HOUR, HOUR // 4, 20.0, 20.0, 20.0)]
     for _ in range(2):
         assert found(J.write_hourly_statistics(spark, reads, 2 * HOUR, target)) == expected
     assert found(spark.read.parquet(target).drop("date")) == expected
