@@ -51,18 +51,18 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def running_total(df: DataFrame, group: str, order: str, amount: str, buckets: int = 256) -> DataFrame:
+def running_total(df: DataFrame, group: str, order: str, amount: str, pieces: Column) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the rows of ``group`` that come earlier.
 
-    ``order`` is a 64-bit hash. Its remainder cuts each group into ``buckets``
-    even parts, which are summed first; so no task sorts a whole group,
-    however large that is. The order is by remainder, then by hash.
+    ``order`` is a 64-bit hash. Its remainder cuts each group into ``pieces``
+    even parts, which are summed first; so no task sorts more than a part,
+    however large the group is. The order is by remainder, then by hash.
     """
-    cut = df.withColumn("part", F.pmod(F.col(order), F.lit(buckets)).cast("int"))
+    cut = df.withColumn("part", F.pmod(F.col(order), pieces).cast("long"))
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(group, "part").agg(F.sum(amount).alias("total"))
-    offsets = totals.select(F.col(group).alias("of"), F.col("part").alias("at"),
-                            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    offsets = staged(totals.select(F.col(group).alias("of"), F.col("part").alias("at"),
+                                   F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset")), "offsets")
     inside = Window.partitionBy(group, "part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (cut.join(small_broadcast(offsets), (F.col(group) == F.col("of")) & (F.col("part") == F.col("at")))
             .withColumn("before", F.col("offset") + F.coalesce(F.sum(amount).over(inside), F.lit(0)))

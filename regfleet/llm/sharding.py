@@ -31,12 +31,13 @@ def shard_rows(rows: DataFrame, n_shards: int, seed: int = 7) -> DataFrame:
     local = staged(local, "shard-rows").withColumns({
         "source": F.shiftright("id", 33), "place": F.col("id").bitwiseAND((1 << 33) - 1)})
     matrix = communication_matrix(local.groupBy("source").agg(F.count(F.lit(1)).alias("n")), n_shards, seed)
-    ends = matrix.select(F.col("source").alias("of"), F.transform(
-        F.sequence(F.lit(1), F.lit(n_shards)), lambda s: total(F.slice("to_shards", 1, s))).alias("ends"))
+    ends = staged(matrix.select(F.col("source").alias("of"), F.transform(
+        F.sequence(F.lit(1), F.lit(n_shards)), lambda s: total(F.slice("to_shards", 1, s))).alias("ends")), "shard-ends")
     dealt = local.join(small_broadcast(ends), F.col("source") == F.col("of")).select(
         "row", F.size(F.filter("ends", lambda end: end <= F.col("place"))).alias("shard"),
         F.xxhash64(F.lit(seed), "id").alias("order"), F.lit(1).cast("long").alias("one"))
-    placed = running_total(dealt, "shard", "order", "one")
+    # partitions hold a bounded number of bytes, and so do a few times as many pieces
+    placed = running_total(dealt, "shard", "order", "one", F.lit(4 * ends.count() // n_shards + 1))
     return unpacked(placed, shard=F.col("shard"), slot=F.col("before"))
 
 

@@ -82,10 +82,13 @@ def test_communication_matrix_adds_up(spark):
     assert sorted(map(sum, zip(*(r.to_shards for r in rows), strict=True))) == [255, 255, 256, 256]
 
 
-def test_mix_stays_within_a_block_of_the_ideal(spark):
+@pytest.mark.parametrize("lap", [1000, 20])
+def test_mix_stays_within_a_block_of_the_ideal(spark, lap):
     sizes, weights = {"=a": 600, "=b": 300, "=c": 60, "=d": 40}, {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.5}
     weight = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.col("source")]
-    turns = mixing.schedule(spark.createDataFrame(list(sizes.items()), "name string, bytes long"), weight, 200).collect()
+    sources, laps = mixing.plan_laps(spark.createDataFrame(list(sizes.items()), "name string, bytes long"), weight, 5, lap)
+    blocks = sources.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    turns = mixing.take_turns(blocks, laps).collect()
     order = [r.name for r in sorted(turns, key=lambda r: r.turn)]
     assert sorted(r.turn for r in turns) == list(range(200))
     left, ideal, done = {k: n / 5 for k, n in sizes.items()}, Counter(), Counter()
@@ -104,7 +107,7 @@ def test_mix_stays_within_a_block_of_the_ideal(spark):
 
 
 def test_mix_keeps_every_document(docs, empty):
-    mixed = mixing.mix_sources(docs, blocks=30)
+    mixed = mixing.mix_sources(docs, block_bytes=5000)
     assert Counter(r.text for r in mixed.collect()) == Counter(r.text for r in docs.collect())
     assert dict(mixed.dtypes)["turn"] == "bigint"
     assert mixing.mix_sources(empty).count() == 0
