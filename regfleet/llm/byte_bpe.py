@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from functools import cache
 
 import numpy as np
 import regex
 import sentencepiece
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from regfleet.llm.common import add_column, packed, texts, unpacked
 #: Where a text is split before its parts are encoded; the pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer parts of texts are rare and are not remembered, which bounds the memory that the others take.
+LONGEST = 64
+
 #: Each byte is written as the character with this much added to its number, none of which means anything to the model.
 SHIFT = 0x100
 AS_CHARACTERS = str.maketrans({byte: byte + SHIFT for byte in range(256)})
@@ -62,6 +67,20 @@ def model(tokens: list[bytes]) -> bytes:
     return b"".join(field(1, piece) for piece in pieces) + field(2, trainer) + field(3, normaliser)
 
 
+def late_letters() -> str:
+    """Ranges of the characters that ``regex`` takes for letters or digits, but the splitter that the ranks belong to does not.
+
+    Their tables are of different Unicode versions.
+    """
+    letter, single = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    everything = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    splitter = tiktoken.Encoding("letters", pat_str=letter, mergeable_ranks=single, special_tokens={})
+    known = set(bytes(splitter.encode_ordinary(everything)).decode())
+    late = np.array([ord(c) for c in regex.findall(letter, everything) if c not in known], np.int64)
+    runs = np.split(late, np.flatnonzero(np.diff(late) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+
+
 class Codec:
     """Encodes texts to ids and back; remembers the ids of frequent parts."""
 
@@ -70,9 +89,18 @@ class Codec:
         self.ids = {token: [rank] for rank, token in enumerate(self.tokens)}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model(self.tokens))
         self.split, self.known, self.most = regex.compile(SPLIT), {}, most
+        late = late_letters()
+        self.late = re.compile(f"[{late}]" if late else r"(?!)")
+
+    def parts(self, text: str) -> list[str]:
+        """The matches of the split pattern; late letters are split as signs are."""
+        if text.isascii() or not self.late.search(text):
+            return self.split.findall(text)
+        as_signs = self.late.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start():match.end()] for match in self.split.finditer(as_signs)]
 
     def encode(self, text: str) -> np.ndarray:
-        parts = self.split.findall(text)
+        parts = self.parts(text)
         new = list(set(parts).difference(self.known))
         if len(self.known) + len(new) > self.most:
             self.known.clear()
@@ -82,7 +110,11 @@ class Codec:
             ids = self.processor.encode([as_characters(part) for part in raw], num_threads=1)
             self.known.update((part, np.array(self.ids.get(whole, pieces), np.int32).tobytes())
                               for part, whole, pieces in zip(new, raw, ids, strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        for part in new:
+            if len(part) > LONGEST:
+                del self.known[part]
+        return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))

@@ -251,6 +251,17 @@ def test_token_ids_equal_those_of_the_reference_library(docs, empty, ranks):
     assert byte_bpe.encode(empty, ranks).count() == 0
 
 
+def test_new_letters_are_split_as_by_the_reference_library(ranks):
+    codec = byte_bpe.Codec(ranks)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, special_tokens={},
+                                mergeable_ranks={token: rank for rank, token in enumerate(codec.tokens)})
+    for first in {*re.findall(r"(.)-", byte_bpe.late_letters()), "\u088f", "é", "漢"}:
+        text = f"a{first}b {first}{first}1!{first} 'll"
+        assert codec.encode(text).tolist() == library.encode_ordinary(text)
+    codec.encode("x" * 10_000 + " word")
+    assert " word" in codec.known and max(map(len, codec.known)) <= byte_bpe.LONGEST
+
+
 def test_bundles_read_back_what_was_written(spark):
     page, short = "<p>é</p>" * 200, "<p>short</p>"
     rows = [(1, "http://a/\r\nX: y", page), (2, None, page), (3, "http://a/é", short), (4, "http://b/", short),
