@@ -9,7 +9,7 @@ from regfleet.llm.common import bind, packed, running_total, staged, unpacked
 from regfleet.operators.util import small_broadcast
 
 #: Texts of a source are put in order in parts of about so many bytes.
-PART_BYTES = 64 << 20
+PART_BYTES = 8 << 20
 
 
 def mix_sources(docs: DataFrame, weight: Column | None = None, block_bytes: int = 1 << 16, seed: int = 7) -> DataFrame:
