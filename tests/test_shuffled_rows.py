@@ -1,5 +1,6 @@
 """Only what a report needs of its rows is shuffled, and the results stay whole."""
 
+from regfleet.operators import state as ST
 from regfleet.operators.vectors import Plan
 from regfleet.plans.context import Inputs
 from regfleet.sources import schemas
@@ -14,6 +15,17 @@ def _polls(spark, *blocks):
     return spark.createDataFrame(rows, schemas.POLLS)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_liveness_drops_repeated_polls_by_times_only(spark):
+    blocks = [_block("input", 0, 1, [1], read_ms=7), _block("coil", 0, 1, read_ms=9, error=True)]
+    got = ST.device_liveness(_polls(spark, blocks, blocks), 10)
+    assert [tuple(r) for r in got.collect()] == [(1, 5, 9, 7, 1, 0)]
+    assert "SortAggregate" not in _plan(got)
+
+
 def test_blocks_apart_from_the_registers_are_left_out(spark, small):
     registers = Inputs(spark, small).registers.where("kind = 'holding'")
     low, high = registers.selectExpr("min(address)", "max(address + width)").first()
