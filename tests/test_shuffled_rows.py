@@ -42,3 +42,8 @@ def test_blocks_apart_from_the_registers_are_left_out(spark, small):
               _block("holding", high - 1, 1, [3]), _block("holding", None, 1, [1])]
     (kept,) = _polls(spark, blocks).select(Plan(registers).needed_blocks().alias("b")).first()
     assert [b["start"] for b in kept] == [low - 1, high - 1]
+
+
+def test_polls_are_dealt_out_before_they_are_compared(spark, small):
+    plan = _plan(P.explode_polls(Inputs(spark, small).polls))
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
