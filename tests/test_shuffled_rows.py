@@ -3,6 +3,7 @@
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
 from regfleet.operators.vectors import Plan
+from regfleet.plans import queries as Q
 from regfleet.plans.context import Inputs
 from regfleet.sources import schemas
 
@@ -47,3 +48,8 @@ def test_blocks_apart_from_the_registers_are_left_out(spark, small):
 def test_polls_are_dealt_out_before_they_are_compared(spark, small):
     plan = _plan(P.explode_polls(Inputs(spark, small).polls))
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_status_rows_are_compared_before_they_are_split(spark, small):
+    plan = _plan(Q.status_transitions(spark, small))
+    assert plan.index("Generate") < plan.index("Window") and plan.count("Generate") == 1
