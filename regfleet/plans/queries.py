@@ -158,7 +158,7 @@ def daily_register_extremes(spark: SparkSession, folder: str) -> DataFrame:
 def poll_wide_values(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     cols = H.history_columns(inp.catalog, "stats")
-    polls = P.distinct_polls(ST.catalog_polls(inp.polls, inp.registers))
+    polls = ST.catalog_polls(inp.polls, inp.registers)
     regs = inp.registers.filter(F.col("logged") & (F.col("dbtable") == "stats"))
     reads = P.readings_table(polls, regs)
     aggs = []
@@ -167,7 +167,7 @@ def poll_wide_values(spark: SparkSession, folder: str) -> DataFrame:
         aggs.append(F.max(F.when((F.col("name") == name) & ~F.col("error"), F.col(src))).alias(name))
     wide = reads.groupBy("device_id", "poll_ms").agg(*aggs)
     # polls with none of the table's registers present still get a row
-    keys = polls.select("device_id", "poll_ms", "model")
+    keys = P.distinct_polls(polls.select("device_id", "poll_ms", "model"))
     return keys.join(wide, ["device_id", "poll_ms"], "left").select(
         "device_id", "poll_ms", "model", *[n for n, _ in cols])
 
