@@ -1,8 +1,9 @@
 """Only what a report needs of its rows is shuffled, and the results stay whole."""
 
+from regfleet.operators import history as H
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
-from regfleet.operators.vectors import Plan
+from regfleet.operators.vectors import Plan, packed_polls
 from regfleet.plans import queries as Q
 from regfleet.plans.context import Inputs
 from regfleet.sources import schemas
@@ -53,3 +54,11 @@ def test_polls_are_dealt_out_before_they_are_compared(spark, small):
 def test_status_rows_are_compared_before_they_are_split(spark, small):
     plan = _plan(Q.status_transitions(spark, small))
     assert plan.index("Generate") < plan.index("Window") and plan.count("Generate") == 1
+
+
+def test_polls_are_flat_before_they_are_shuffled(spark, small):
+    inp = Inputs(spark, small)
+    assert [kind for _, kind in packed_polls(inp.polls, Plan(inp.registers)).dtypes] == ["bigint", "string", "bigint", "binary"]
+    for rows in (H.wide_snapshots(inp.polls, inp.catalog, "stats", None), P.readings_table(inp.polls, inp.registers)):
+        plan = _plan(rows)
+        assert plan.count("MapInArrow") == 2 and "blocks" not in plan[:plan.index("Exchange")]
