@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from regfleet.operators import messages as M
 from regfleet.operators import ranges as R
 from regfleet.operators import settings as S
 from regfleet.operators import status as SS
@@ -128,3 +129,15 @@ def test_backfill_clears_an_empty_day(spark, small):
     got = J.backfill_history_day(spark, inp.polls, inp.catalog, "stats", DAY, [], "1999-01-01", target)
     assert got.count() == 0
     assert [r[0].isoformat() for r in spark.read.parquet(target).select("date").distinct().collect()] == ["1999-01-02"]
+
+
+def test_plain_messages_equal_those_with_all_fields(spark):
+    rows = spark.createDataFrame(
+        [("bank_volts", 12.5, None, " 4e2", 1772409600830, "V"), ("energy_in", 1.0e10, None, "  a    1", 1772409600005, 'k"W\\h'),
+         ("equalize_time", None, "02:05", " 205", 1000, ""), ("array_amps", -0.01, None, "ffff", 1772409600000, None)],
+        "name string, value_num double, value_text string, raw_hex string, read_ms long, unit string")
+    whole = M.register_json(*[F.col(c) for c in ("name", "value_num", "value_text", "raw_hex")], F.lit(False), F.col("read_ms"),
+                            F.coalesce("unit", F.lit("")), F.lit(None).cast("map<string,string>"))
+    unit = F.to_json(F.struct(F.when(F.col("unit") != "", F.col("unit")).alias("unit")))
+    for r in rows.withColumn("unit_json", unit).select(whole.alias("whole"), M.plain_json().alias("plain")).collect():
+        assert r["plain"] == r["whole"]
