@@ -62,3 +62,13 @@ def test_polls_are_flat_before_they_are_shuffled(spark, small):
     for rows in (H.wide_snapshots(inp.polls, inp.catalog, "stats", None), P.readings_table(inp.polls, inp.registers)):
         plan = _plan(rows)
         assert plan.count("MapInArrow") == 2 and "blocks" not in plan[:plan.index("Exchange")]
+
+
+def test_problems_are_found_before_polls_are_shuffled(spark):
+    blocks = [_block("input", 0, 2, [1]), _block("input", 2, 0), _block("camera", 4, 1), _block("coil", 0, 1, bits=[True])]
+    polls = _polls(spark, blocks, blocks).union(_polls(spark, []).selectExpr("device_id", "'none'", "9L", "blocks"))
+    got = P.poll_rejects(polls, spark.createDataFrame([("sc20",)], "model string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 5, "bad_block", "camera", 4, 1), (1, 5, "bad_block", "input", 2, 1), (1, 5, "repeated_poll", "", -1, 1),
+        (1, 5, "short_answer", "input", 0, 1), (1, 9, "empty_poll", "", -1, 1), (1, 9, "unknown_model", "", -1, 1)]
+    assert "SortAggregate" not in _plan(got) and "first(blocks" not in _plan(got)
