@@ -1,9 +1,11 @@
 """Only what a report needs of its rows is shuffled, and the results stay whole."""
 
+import pyarrow as pa
+
 from regfleet.operators import history as H
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
-from regfleet.operators.vectors import Plan, packed_polls
+from regfleet.operators.vectors import Plan, Readings, packed_polls
 from regfleet.plans import queries as Q
 from regfleet.plans.context import Inputs
 from regfleet.sources import schemas
@@ -72,3 +74,18 @@ def test_problems_are_found_before_polls_are_shuffled(spark):
         (1, 5, "bad_block", "camera", 4, 1), (1, 5, "bad_block", "input", 2, 1), (1, 5, "repeated_poll", "", -1, 1),
         (1, 5, "short_answer", "input", 0, 1), (1, 9, "empty_poll", "", -1, 1), (1, 9, "unknown_model", "", -1, 1)]
     assert "SortAggregate" not in _plan(got) and "first(blocks" not in _plan(got)
+
+
+def test_packed_polls_are_small_and_whole(spark):
+    """Two bytes a word and five a register; answers long after their poll keep their times."""
+    registers = spark.createDataFrame(
+        [("sc20", "volts", "input", 0, 1, "short", 0.1, False), ("sc20", "energy", "input", 1, 2, "long", 0.1, False)],
+        "model string, name string, kind string, address int, width int, dtype string, scale double, signed boolean")
+    plan, late = Plan(registers), 5 + (1 << 40)
+    for read_ms, size in ((7, 2 * 3 + 5 * 2), (late, 2 * 3 + 9 * 2)):
+        polls = _polls(spark, [_block("input", 0, 3, [1, 2, 3], read_ms=read_ms), _block("input", 0, 1, [9])])
+        packed = packed_polls(polls, plan).toArrow().combine_chunks().to_batches()[0]
+        assert len(packed["read"][0].as_py()) == size
+        whole, found = Readings(pa.Table.to_batches(polls.toArrow())[0], plan), Readings(packed, plan)
+        assert found.code.tolist() == whole.code.tolist() and (found.code > 0).all()
+        assert found.read_ms.tolist() == [[read_ms] * 2] and found.faults.tolist() == [[1, 1]]
