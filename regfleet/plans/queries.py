@@ -24,6 +24,7 @@ from regfleet.operators import ranges as R
 from regfleet.operators import settings as S
 from regfleet.operators import state as ST
 from regfleet.operators import status as SS
+from regfleet.operators.hourly import summed_readings
 from regfleet.operators.util import small_broadcast
 from regfleet.plans import jobs as J
 from regfleet.plans.context import Inputs
@@ -250,7 +251,7 @@ def hourly_statistics(spark: SparkSession, folder: str, max_hold_ms: int = DAY_M
     inp = Inputs(spark, folder)
     measured = inp.registers.filter(
         F.col("logged") & (F.col("dbtable") == "stats") & (F.coalesce(F.size("status_bits"), F.lit(0)) <= 0))
-    readings = P.readings_table(inp.polls, measured).filter(~F.col("error") & F.col("value_num").isNotNull())
+    readings = summed_readings(inp.polls, measured, max_hold_ms)
     return J.write_hourly_statistics(spark, readings, max_hold_ms, fresh_path(spark, "hourly-statistics"))
 
 

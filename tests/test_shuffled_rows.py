@@ -5,6 +5,7 @@ import pyarrow as pa
 from regfleet.operators import history as H
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
+from regfleet.operators.hourly import hourly_statistics, summed_readings
 from regfleet.operators.vectors import Plan, Readings, packed_polls
 from regfleet.plans import queries as Q
 from regfleet.plans.context import Inputs
@@ -89,3 +90,13 @@ def test_packed_polls_are_small_and_whole(spark):
         whole, found = Readings(pa.Table.to_batches(polls.toArrow())[0], plan), Readings(packed, plan)
         assert found.code.tolist() == whole.code.tolist() and (found.code > 0).all()
         assert found.read_ms.tolist() == [[read_ms] * 2] and found.faults.tolist() == [[1, 1]]
+
+
+def test_hours_are_added_up_before_readings_are_shuffled(spark, small):
+    inp = Inputs(spark, small)
+    registers = inp.registers.where("logged and dbtable = 'stats'")
+    plain = P.readings_table(inp.polls, registers).where("not error and value_num is not null").cache()
+    summed = summed_readings(inp.polls.union(inp.polls), registers, 3_000_000).cache()
+    assert summed.count() < plain.count()
+    by_row, by_hour = (sorted(map(tuple, hourly_statistics(rows, 3_000_000).collect())) for rows in (plain, summed))
+    assert by_hour == by_row and by_row
