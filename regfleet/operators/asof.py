@@ -16,14 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regfleet.operators.util import small_broadcast
+from regfleet.session import materialize
+
 DAY_MS = 86_400_000
 
+#: Up to so many (key, day) pairs with probes are sent to all tasks, as one number each, so that other facts are not shuffled.
+TOUCHED_MAX_ROWS = 2_000_000
+
 
 def last_at_or_before(facts: DataFrame, probes: DataFrame, key: list[str], fact_time: str,
                       probe_time: str, value: str) -> DataFrame:
     """Probes with column ``value`` from the latest fact (by ``fact_time``) at or before ``probe_time``.
 
-    ``facts`` has ``key``, ``fact_time`` and a ``value`` column (often a struct).
+    ``facts`` has ``key`` (of the same types as in ``probes``), ``fact_time`` and a ``value`` column (often a struct).
     """
     return _nearest(facts, probes, key, fact_time, fact_time, probe_time, value, sign=1)
 
@@ -40,22 +46,27 @@ def _nearest(facts: DataFrame, probes: DataFrame, key: list[str], fact_time: str
     def timed(df: DataFrame, time: str) -> DataFrame:
         return df.withColumns({"_t": F.col(time) * sign, "_d": F.floor(F.col(time) / F.lit(DAY_MS)) * sign})
 
-    f = timed(facts.filter(F.col(fact_time).isNotNull()), fact_time).select(
+    probes = materialize(probes)  # few rows, which are needed three times
+    f = timed(facts.dropna(subset=[fact_time, *key]), fact_time).select(
         *key, "_t", "_d", (F.col(order) * sign).alias("_o"), F.col(value).alias("_v"))
     p = timed(probes, probe_time).select(*key, "_t", "_d", F.struct(*probes.columns).alias("_probe"))
     touched = p.select(*key, "_d").distinct()
+    # days of equal hash only add facts that no probe sees
+    mark = F.xxhash64(*key, "_d").alias("_h")
+    marks = small_broadcast(touched.select(mark).distinct(), "touched days", TOUCHED_MAX_ROWS)
+    near = f.select("*", mark).join(marks, "_h", "left_semi").drop("_h")
     is_probe = F.col("_probe").isNotNull()
     in_day = (Window.partitionBy(*key, "_d").orderBy("_t", is_probe if sign > 0 else ~is_probe)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_day = (
-        f.join(touched, [*key, "_d"], "left_semi").unionByName(p, allowMissingColumns=True)
+        near.unionByName(p, allowMissingColumns=True)
         .withColumn("_same", F.max_by("_v", "_o").over(in_day)).filter(is_probe)
     )
     # a probe's day is marked before its own facts, so it sees earlier days only
     per_day = f.groupBy(*key, "_d").agg(F.max_by("_v", "_o").alias("_dv"), F.lit(True).alias("_fact"))
-    marks = per_day.unionByName(touched.withColumn("_fact", F.lit(False)), allowMissingColumns=True)
+    days = per_day.unionByName(touched.withColumn("_fact", F.lit(False)), allowMissingColumns=True)
     earlier = Window.partitionBy(*key).orderBy("_d", "_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = (marks.withColumn("_prev", F.last("_dv", ignorenulls=True).over(earlier))
+    before = (days.withColumn("_prev", F.last("_dv", ignorenulls=True).over(earlier))
               .filter(~F.col("_fact")).select(*key, "_d", "_prev"))
     return same_day.select(*key, "_d", "_probe", "_same").join(before, [*key, "_d"], "left").select(
         "_probe.*", F.coalesce("_same", "_prev").alias(value))

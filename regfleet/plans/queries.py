@@ -429,7 +429,7 @@ def history_coverage_ranges(spark: SparkSession, folder: str, max_delta_ms: int
 # ---- write requests and settings ------------------------------------------
 
 def _request_parts(inp: Inputs):
-    models = ST.device_models(inp.polls, inp.registers)
+    models = materialize(ST.device_models(inp.polls, inp.registers))
     requests = inp.table("requests")
     rejects = S.request_rejects(requests, models, inp.registers)
     accepted = requests.join(rejects.select("request_id"), "request_id", "left_anti")
@@ -517,7 +517,8 @@ def _writes_and_readings(inp: Inputs) -> tuple[DataFrame, DataFrame]:
         "device_id", "model", "name", "poll_ms", "read_ms", "raw", "error"))
     drift = materialize(_drift(inp, reads))
     outcomes = S.verify_settings(drift, inp.table("acks"), reads).select("run_id", "step", "outcome")
-    return S.write_history(commands, drift.join(outcomes, ["run_id", "step"]), inp.table("acks"), reads), reads
+    steps = materialize(drift.join(outcomes, ["run_id", "step"]))
+    return S.write_history(materialize(commands), steps, inp.table("acks"), reads), reads
 
 
 def setting_write_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,7 +530,7 @@ def setting_change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Settings audit: the write that explains each change of a setting, or none."""
     inp = Inputs(spark, folder)
     writes, reads = _writes_and_readings(inp)
-    return S.change_causes(reads.filter(~F.col("error")), writes, inp.registers)
+    return S.change_causes(reads.filter(~F.col("error")), materialize(writes), inp.registers)
 
 
 def restore_settings(spark: SparkSession, folder: str, as_of_ms: int = 1772668800000) -> DataFrame:

@@ -5,6 +5,7 @@ import pyarrow as pa
 from regfleet.operators import history as H
 from regfleet.operators import polls as P
 from regfleet.operators import state as ST
+from regfleet.operators.asof import last_at_or_before
 from regfleet.operators.hourly import hourly_statistics, summed_readings
 from regfleet.operators.vectors import Plan, Readings, packed_polls
 from regfleet.plans import queries as Q
@@ -100,3 +101,12 @@ def test_hours_are_added_up_before_readings_are_shuffled(spark, small):
     assert summed.count() < plain.count()
     by_row, by_hour = (sorted(map(tuple, hourly_statistics(rows, 3_000_000).collect())) for rows in (plain, summed))
     assert by_hour == by_row and by_row
+
+
+def test_facts_of_other_days_are_left_out_before_the_shuffle(spark):
+    facts = spark.range(40).selectExpr("id % 2 device_id", "id * 30000000L poll_ms", "id")
+    probes = spark.createDataFrame([(0, 100_000_000), (1, 50_000_000)], "device_id long, started_ms long")
+    got = last_at_or_before(facts, probes, ["device_id"], "poll_ms", "started_ms", "id")
+    assert sorted(map(tuple, got.collect())) == [(0, 100_000_000, 2), (1, 50_000_000, 1)]
+    assert "BroadcastHashJoin [_h" in _plan(got) and "SortMergeJoin [device_id" not in _plan(got)
+'''
