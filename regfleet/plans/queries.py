@@ -28,7 +28,7 @@ from regfleet.operators.hourly import summed_readings
 from regfleet.operators.util import small_broadcast
 from regfleet.plans import jobs as J
 from regfleet.plans.context import Inputs
-from regfleet.session import fresh_path, materialize
+from regfleet.session import fresh_path, materialize, stored
 from regfleet.sources.buckets import BucketTable
 from regfleet.sources.catalog import REGISTER_COLUMNS
 
@@ -477,7 +477,7 @@ def _profile_readings(inp: Inputs) -> DataFrame:
     """Readings of the registers profiles name, computed once for the whole audit."""
     reads = P.assemble_readings(inp.polls, _profile_registers(inp)).select(
         "device_id", "name", "poll_ms", "read_ms", "raw", "error")
-    return materialize(reads)
+    return stored(reads, "readings")
 
 
 def _drift(inp: Inputs, reads: DataFrame | None = None) -> DataFrame:
@@ -513,8 +513,8 @@ def _writes_and_readings(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     models, _, _, accepted = _request_parts(inp)
     commands = S.encode_commands(S.explode_requests(accepted).join(models, "device_id", "left"), inp.registers)
     writable = inp.registers.filter(F.col("kind").isin("holding", "coil"))
-    reads = materialize(P.assemble_readings(inp.polls, writable).select(
-        "device_id", "model", "name", "poll_ms", "read_ms", "raw", "error"))
+    reads = stored(P.assemble_readings(inp.polls, writable).select(
+        "device_id", "model", "name", "poll_ms", "read_ms", "raw", "error"), "readings")
     drift = materialize(_drift(inp, reads))
     outcomes = S.verify_settings(drift, inp.table("acks"), reads).select("run_id", "step", "outcome")
     steps = materialize(drift.join(outcomes, ["run_id", "step"]))

@@ -110,3 +110,7 @@ def test_facts_of_other_days_are_left_out_before_the_shuffle(spark):
     assert sorted(map(tuple, got.collect())) == [(0, 100_000_000, 2), (1, 50_000_000, 1)]
     assert "BroadcastHashJoin [_h" in _plan(got) and "SortMergeJoin [device_id" not in _plan(got)
 '''
+
+
+def test_readings_for_the_write_history_are_kept_by_column(spark, small):
+    assert "FileScan parquet" in _plan(Q._profile_readings(Inputs(spark, small)).select("name"))
