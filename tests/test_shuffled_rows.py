@@ -8,6 +8,7 @@ from regfleet.operators import state as ST
 from regfleet.operators.asof import last_at_or_before
 from regfleet.operators.hourly import hourly_statistics, summed_readings
 from regfleet.operators.vectors import Plan, Readings, packed_polls
+from regfleet.plans import jobs as J
 from regfleet.plans import queries as Q
 from regfleet.plans.context import Inputs
 from regfleet.sources import schemas
@@ -112,5 +113,13 @@ def test_facts_of_other_days_are_left_out_before_the_shuffle(spark):
 '''
 
 
+def test_answer_times_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(5,), (86_400_007,), (None,)], 1).map(lambda r: seen.add(1) or r)
+    stored = spark.createDataFrame([(1, 4), (1, 5), (2, 86_400_007), (2, 86_400_008)], "device_id long, t long")
+    keys = J.stored_keys(spark, [stored], spark.createDataFrame(rows, "t long"))
+    assert sorted(map(tuple, keys.collect())) == [(1, 5), (2, 86_400_007)] and seen.value == 3
+
+
 def test_readings_for_the_write_history_are_kept_by_column(spark, small):
     assert "FileScan parquet" in _plan(Q._profile_readings(Inputs(spark, small)).select("name"))
